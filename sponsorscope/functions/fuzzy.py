@@ -18,6 +18,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from sponsorscope.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def token_sort_key(text: Column) -> Column:

@@ -14,7 +14,9 @@ from sponsorscope.config import Profile
 from sponsorscope.operators.mart import MART_KEY
 from sponsorscope.operators.scoring import tier_rank
 
-KEY_ASC = [F.col(c).asc_nulls_first() for c in MART_KEY]
+def key_asc() -> list[Column]:
+    """The mart key ascending with nulls first, the tie-breaker of every ranking."""
+    return [F.col(c).asc_nulls_first() for c in MART_KEY]
 
 
 def _in_targets(col: str, values: list[str]) -> Column:
@@ -43,12 +45,40 @@ def apply_gates(scored: DataFrame, profile: Profile = Profile()) -> DataFrame:
     )
 
 
+def sequential_rank(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Number all rows 1..n by a total ``order`` without moving them into one task.
+
+    The rows are range-partitioned by the sort; each task numbers its rows and
+    adds the count of rows in the tasks before it (one small row per task).
+    """
+    ordered = df.orderBy(*order).withColumns(
+        {"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()}
+    )
+    per_part = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    offsets = per_part.select(
+        "_part",
+        "_first",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    ranked = ordered.join(F.broadcast(offsets), "_part").withColumn(
+        "rank", F.col("_offset") + (F.col("_seq") - F.col("_first")) + F.lit(1)
+    )
+    return ranked.drop("_part", "_seq", "_n", "_first", "_offset").orderBy("rank")
+
+
 def rank_top(df: DataFrame, order: list[Column], k: int | None, partition: list[str] | None = None) -> DataFrame:
-    """The first k rows by ``order`` numbered 1..n (per partition when given)."""
+    """The first k rows by ``order`` numbered 1..n (per partition when given).
+
+    ``k=None`` numbers every row; the order must then be total.
+    """
     if partition:
         w = Window.partitionBy(*partition).orderBy(*order)
         ranked = df.withColumn("rank", F.row_number().over(w))
         return ranked.filter(F.col("rank") <= k) if k is not None else ranked
+    if k is None:
+        return sequential_rank(df, order)
     top = df.orderBy(*order)
     if k is not None:
         top = top.limit(k)
@@ -60,7 +90,7 @@ def top_targets_order() -> list[Column]:
     return [
         F.round("personal_score", 9).desc_nulls_last(),
         F.col("evidence_tier_rank").desc(),
-        *KEY_ASC,
+        *key_asc(),
     ]
 
 
@@ -71,12 +101,17 @@ TOP_TARGET_COLUMNS = (
 )
 
 
-def personal_top_targets(scored: DataFrame, profile: Profile = Profile()) -> DataFrame:
-    """Flagship: the best gated mart rows by personal score, then evidence tier."""
+def top_target_rows(scored: DataFrame, profile: Profile = Profile()) -> DataFrame:
+    """The first k gated rows with every scored column, tier rank and rank."""
     gated = scored.filter(gate_condition(profile)).withColumn(
         "evidence_tier_rank", tier_rank(F.col("evidence_tier"))
     )
-    ranked = rank_top(gated, top_targets_order(), profile.top_k)
+    return rank_top(gated, top_targets_order(), profile.top_k)
+
+
+def personal_top_targets(scored: DataFrame, profile: Profile = Profile()) -> DataFrame:
+    """Flagship: the best gated mart rows by personal score, then evidence tier."""
+    ranked = top_target_rows(scored, profile)
     return ranked.select(*[F.col("rank").cast("int") if c == "rank" else F.col(c) for c in TOP_TARGET_COLUMNS])
 
 
@@ -89,7 +124,7 @@ RANKED_COLUMNS = (
 
 def _ranked(scored: DataFrame, branch: str, profile: Profile) -> DataFrame:
     rows = scored.filter((F.col("branch") == F.lit(branch)) & _in_targets("soc_code", profile.target_socs))
-    return rows.select(*RANKED_COLUMNS).orderBy(F.col("sponsorship_realism").desc_nulls_last(), *KEY_ASC)
+    return rows.select(*RANKED_COLUMNS).orderBy(F.col("sponsorship_realism").desc_nulls_last(), *key_asc())
 
 
 def ranked_employers_capexempt(scored: DataFrame, profile: Profile = Profile()) -> DataFrame:
@@ -134,7 +169,7 @@ def cap_exempt_targets(scored: DataFrame) -> DataFrame:
     return rows.select(
         *MART_KEY, "cap_exempt_subcategory", "cap_exempt_confidence", "lca_filings_window",
         "uscis_initial_approvals_window", "sponsorship_realism", "evidence_tier",
-    ).orderBy(F.col("sponsorship_realism").desc_nulls_last(), *KEY_ASC)
+    ).orderBy(F.col("sponsorship_realism").desc_nulls_last(), *key_asc())
 
 
 def red_flag_condition(min_filings: int = 100, low_rate: float = 0.6, level1: float = 0.5) -> Column:
@@ -150,7 +185,7 @@ def red_flags(scored: DataFrame) -> DataFrame:
     return scored.filter(red_flag_condition()).select(
         *MART_KEY, "lca_filings_window", "initial_approval_rate", "staffing_firm_flag", "pct_level_1",
         "uscis_initial_approvals_window",
-    ).orderBy(F.col("lca_filings_window").desc_nulls_last(), *KEY_ASC)
+    ).orderBy(F.col("lca_filings_window").desc_nulls_last(), *key_asc())
 
 
 def green_card_friendly_employers(scored: DataFrame) -> DataFrame:
@@ -164,7 +199,7 @@ def green_card_friendly_employers(scored: DataFrame) -> DataFrame:
         return (
             scored.filter(F.col("perm_certifications_window") > 0)
             .select("employer_group", *[c for c in MART_KEY if c != "employer_group"], "perm_certifications_window")
-            .orderBy(F.col("perm_certifications_window").desc(), *KEY_ASC)
+            .orderBy(F.col("perm_certifications_window").desc(), *key_asc())
         )
     return scored.select("employer_group").limit(0)
 
