@@ -60,21 +60,20 @@ def enrich_filings(staged: DataFrame, enrichment: Enrichment) -> DataFrame:
     Same row count as the input. ``employer_group`` falls back to the key.
     """
     names = enrichment.decisions.join(enrichment.classes, "employer_norm", "left").select(
-        "employer_name",
+        F.col("employer_name").alias("_name"),
         "employer_norm",
         F.coalesce("employer_group", "employer_norm").alias("employer_group"),
         "cap_exempt_subcategory",
         "cap_exempt_confidence",
     )
-    places = enrichment.metros.select("worksite_city", "worksite_state", "cbsa_code")
-    # Null names and places are values of their own; join null-safely.
-    joined = staged.join(names, staged["employer_name"].eqNullSafe(names["employer_name"]), "left").drop(
-        names["employer_name"]
+    places = enrichment.metros.select(
+        F.col("worksite_city").alias("_city"), F.col("worksite_state").alias("_state"), "cbsa_code"
     )
+    # Null names and places are values of their own, so the joins are null-safe.
+    joined = staged.join(names, F.col("employer_name").eqNullSafe(F.col("_name")), "left")
     joined = joined.join(
         places,
-        joined["worksite_city"].eqNullSafe(places["worksite_city"])
-        & joined["worksite_state"].eqNullSafe(places["worksite_state"]),
+        F.col("worksite_city").eqNullSafe(F.col("_city")) & F.col("worksite_state").eqNullSafe(F.col("_state")),
         "left",
-    ).drop(places["worksite_city"]).drop(places["worksite_state"])
+    )
     return joined.select(*ENRICHED_COLUMNS)

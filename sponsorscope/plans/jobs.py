@@ -344,3 +344,45 @@ def wage_gap_within_level(spark: SparkSession, source_dir: str) -> DataFrame:
 def job_title_soc_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
     p = Pipeline(spark, source_dir)
     return insights.job_title_soc_crosswalk(p.staged_filings, p.staged_market_wages)
+
+
+# --- persisted refresh ---------------------------------------------------
+def _scored_once(spark: SparkSession, source_dir: str) -> tuple[DataFrame, str]:
+    """Write the scored mart to the warehouse and read it back, so it is computed once."""
+    from sponsorscope.plans.warehouse import warehouse_for, write_table
+
+    root = warehouse_for(spark, source_dir)
+    write_table(Pipeline(spark, source_dir).scored_mart, f"{root}/marts/mart_scored")
+    return spark.read.parquet(f"{root}/marts/mart_scored"), root
+
+
+def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the nine views (Parquet and CSV, stamped) from one scored mart; return their row counts."""
+    from sponsorscope.plans import refresh
+
+    scored, root = _scored_once(spark, source_dir)
+    return refresh.publish_views(spark, scored, f"{root}/views", refresh.generation_stamp(DEFAULT), DEFAULT)
+
+
+def report_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every summary report table from one scored mart; return ``table, rows``."""
+    from sponsorscope.plans import refresh
+
+    scored, root = _scored_once(spark, source_dir)
+    paths = refresh.write_reports(scored, f"{root}/reports", DEFAULT)
+    counts = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
+    return spark.createDataFrame(counts, "table string, rows bigint")
+
+
+def quarterly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole refresh, persisted; returns the flagship targets as published."""
+    from sponsorscope.plans import refresh
+
+    return refresh.quarterly_refresh(spark, source_dir)
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restage only changed units, rebuild downstream; returns the restaged units."""
+    from sponsorscope.plans import refresh
+
+    return refresh.incremental_refresh(spark, source_dir)
