@@ -51,7 +51,12 @@ def stage_filings(filings: DataFrame, skip_files: list[str] | None = None) -> Da
 
     Repeated rows are kept. Employer and place text is untouched here.
     """
-    kept = latest_releases(filings, skip_files).filter(is_certified(F.col("case_status")))
+    return stage_rows(latest_releases(filings, skip_files))
+
+
+def stage_rows(filings: DataFrame) -> DataFrame:
+    """Certified rows of the given workbooks with typed wage, level and date columns."""
+    kept = filings.filter(is_certified(F.col("case_status")))
     present = set(kept.columns)
     cols = [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in FILING_COLUMNS]
     return kept.select(*cols).withColumns(
