@@ -19,34 +19,37 @@ def _sum0(c: str) -> Column:
 def mart_profile(scored: DataFrame) -> DataFrame:
     """Rows, distinct employers, staffing rows and row counts by subcategory, branch and tier.
 
-    One pass: the totals come from a global aggregate and the breakdowns from
-    one grouping over the three label columns, stacked afterwards.
+    One pass over the mart: each row contributes one entry per measure, and a
+    single grouped aggregate counts them (distinct keys for the employer
+    measure). A three-row seed keeps the totals present when they are zero.
     """
-    totals = scored.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_distinct("employer_norm").alias("employers"),
-        F.count_if(F.col("staffing_firm_flag")).alias("staffing"),
-    )
-    total_rows = totals.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("total").alias("measure"), F.lit("").alias("value"), F.col("total").alias("rows")),
-                F.struct(F.lit("employers").alias("measure"), F.lit("").alias("value"), F.col("employers").alias("rows")),
-                F.struct(F.lit("staffing").alias("measure"), F.lit("").alias("value"), F.col("staffing").alias("rows")),
-            )
+    def entry(measure, value, key, one):
+        return F.struct(
+            F.lit(measure).alias("measure"), value.cast("string").alias("value"),
+            key.cast("string").alias("key"), one.cast("bigint").alias("one"),
         )
-    )
-    labels = scored.select(
+
+    none = F.lit(None)
+    entries = scored.select(
         F.explode(
             F.array(
-                F.struct(F.lit("subcategory").alias("measure"), F.col("cap_exempt_subcategory").alias("value")),
-                F.struct(F.lit("branch").alias("measure"), F.col("branch").alias("value")),
-                F.struct(F.lit("tier").alias("measure"), F.col("evidence_tier").alias("value")),
+                entry("total", F.lit(""), none, F.lit(1)),
+                entry("employers", F.lit(""), F.col("employer_norm"), F.lit(0)),
+                entry("staffing", F.lit(""), none, F.when(F.col("staffing_firm_flag"), 1).otherwise(0)),
+                entry("subcategory", F.col("cap_exempt_subcategory"), none, F.lit(1)),
+                entry("branch", F.col("branch"), none, F.lit(1)),
+                entry("tier", F.col("evidence_tier"), none, F.lit(1)),
             )
-        ).alias("m")
-    ).select("m.measure", "m.value")
-    breakdown = labels.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("rows"))
-    return total_rows.unionByName(breakdown).select("measure", "value", F.col("rows").cast("bigint"))
+        ).alias("e")
+    ).select("e.*")
+    seed = scored.sparkSession.createDataFrame(
+        [(m, "", None, 0) for m in ("total", "employers", "staffing")], "measure string, value string, key string, one bigint"
+    )
+    counted = entries.unionByName(seed).groupBy("measure", "value").agg(
+        F.sum("one").alias("n"), F.count_distinct("key").alias("d")
+    )
+    rows = F.when(F.col("measure") == F.lit("employers"), F.col("d")).otherwise(F.col("n"))
+    return counted.select("measure", "value", rows.cast("bigint").alias("rows"))
 
 
 def exempt_subcategory_shares(scored: DataFrame) -> DataFrame:
