@@ -54,6 +54,17 @@ def build_enrichment(
     return Enrichment(decisions=decisions, metros=metros, classes=classes, aliases=aliases)
 
 
+def name_dimension(enrichment: Enrichment) -> DataFrame:
+    """One row per raw employer name: key, group (falling back to the key) and cap-exemption class."""
+    return enrichment.decisions.join(enrichment.classes, "employer_norm", "left").select(
+        "employer_name",
+        "employer_norm",
+        F.coalesce("employer_group", "employer_norm").alias("employer_group"),
+        "cap_exempt_subcategory",
+        "cap_exempt_confidence",
+    )
+
+
 def enrich_filings(staged: DataFrame, enrichment: Enrichment) -> DataFrame:
     """Every staged filing with employer key and group, metro and cap-exemption class.
 

@@ -33,12 +33,34 @@ def current_workbooks(filings: DataFrame) -> DataFrame:
     return best.select("fiscal_year", F.col("best.source_file").alias("source_file"))
 
 
+# Upper bound on landed workbooks (one per fiscal year and release).
+MAX_WORKBOOKS = 10_000
+
+
+def current_workbook_list(filings: DataFrame) -> list[tuple[int, str]]:
+    """The current (fiscal_year, source_file) pairs, read on the driver.
+
+    There is one row per landed workbook, so the list is small; as literals it
+    becomes a filter that Spark pushes into the Parquet scan (and prunes
+    fiscal-year partitions with) instead of a join repeated at every use.
+    """
+    rows = current_workbooks(filings).limit(MAX_WORKBOOKS + 1).collect()
+    if len(rows) > MAX_WORKBOOKS:
+        raise ValueError(f"more than {MAX_WORKBOOKS} landed workbooks")
+    return sorted((r["fiscal_year"], r["source_file"]) for r in rows)
+
+
 def latest_releases(filings: DataFrame, skip_files: list[str] | None = None) -> DataFrame:
     """Rows of each fiscal year's current workbook only; a later release replaces an earlier one."""
     if skip_files:
         filings = filings.filter(~F.col("source_file").isin(*skip_files))
-    current = F.broadcast(current_workbooks(filings))
-    return filings.join(current, ["fiscal_year", "source_file"], "left_semi")
+    pairs = current_workbook_list(filings)
+    if not pairs:
+        return filings.limit(0)
+    keep = F.lit(False)
+    for year, name in pairs:
+        keep = keep | ((F.col("fiscal_year") == F.lit(year)) & (F.col("source_file") == F.lit(name)))
+    return filings.filter(keep)
 
 
 def is_certified(status) -> F.Column:

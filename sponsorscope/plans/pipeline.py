@@ -71,7 +71,9 @@ class Pipeline:
     # --- mart ----------------------------------------------------------
     @cached_property
     def filing_aggregates(self) -> DataFrame:
-        return M.aggregate_filings(self.enriched_filings, self.settings.windows)
+        # Aggregate before joining: filings fold into cells, cells meet the dimensions.
+        cells = M.filing_cells(self.staged_filings, self.settings.windows)
+        return M.aggregate_filing_cells(cells, E.name_dimension(self.enrichment), self.enrichment.metros)
 
     @cached_property
     def petition_aggregates(self) -> DataFrame:
