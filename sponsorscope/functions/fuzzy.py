@@ -145,4 +145,9 @@ def best_matches(texts: DataFrame, text_col: str, candidates: Sequence[tuple[str
                 }
             )
 
-    return texts.select(F.col(text_col).alias("text")).mapInPandas(score_batches, BEST_MATCH_SCHEMA)
+    # Scoring is CPU-bound while its input is small in bytes, so adaptive
+    # execution would pack it into a few tasks; spread it over every core.
+    spark = texts.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism * 4, 8)
+    spread = texts.select(F.col(text_col).alias("text")).repartition(parts, "text")
+    return spread.mapInPandas(score_batches, BEST_MATCH_SCHEMA)

@@ -112,14 +112,14 @@ def quarantine_bad_filings(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- enrichment ----------------------------------------------------------
 def employer_alias_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalised alias keys of the curated corporate groups."""
-    return Pipeline(spark, source_dir).enrichment.aliases
+    return resolve.alias_table(Pipeline(spark, source_dir).src.corporate_groups)
 
 
 def fuzzy_alias_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Best alias per distinct employer key by token-sort similarity."""
     p = Pipeline(spark, source_dir)
     names = ST.distinct_employer_keys(p.staged_filings)
-    return resolve.fuzzy_alias_matches(names, p.enrichment.aliases)
+    return resolve.fuzzy_alias_matches(names, resolve.alias_table(p.src.corporate_groups))
 
 
 def resolve_employers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,13 +141,14 @@ def employer_review_queue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attach_metros(spark: SparkSession, source_dir: str) -> DataFrame:
     """Metro code of each distinct worksite pair."""
-    return Pipeline(spark, source_dir).enrichment.metros
+    p = Pipeline(spark, source_dir)
+    return geo.attach_metros(p.staged_filings, p.src.metro_places)
 
 
 def geo_review_queue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unplaced worksite places to review."""
     p = Pipeline(spark, source_dir)
-    return geo.geo_review_queue(p.enrichment.metros, p.src.review_ledger)
+    return geo.geo_review_queue(geo.attach_metros(p.staged_filings, p.src.metro_places), p.src.review_ledger)
 
 
 def classify_cap_exempt_job(spark: SparkSession, source_dir: str) -> DataFrame:
