@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sponsorscope.config import Profile
 from sponsorscope.operators.mart import MART_KEY
-from sponsorscope.plans.views import key_asc, rank_top, red_flags, top_target_rows
+from sponsorscope.plans.views import key_asc, rank_top, realism_desc, red_flags, top_target_rows
 
 EM_DASH = "—"
 
@@ -116,7 +116,7 @@ def top_by_realism(scored: DataFrame, profile: Profile = Profile()) -> DataFrame
         F.array(*[F.when(cond, F.lit(name)) for name, cond, _ in lists]), lambda x: x.isNotNull()
     )
     tagged = scored.select(*cols, F.explode(tags).alias("list"))
-    order = [F.col("sponsorship_realism").desc_nulls_last(), *key_asc()]
+    order = [realism_desc(), *key_asc()]
     ranked = rank_top(tagged, order, max(k for _, _, k in lists), partition=["list"])
     limit = F.lit(None).cast("int")
     for name, _, k in reversed(lists):

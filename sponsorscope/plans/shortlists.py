@@ -49,7 +49,8 @@ def _rollup_aggregates() -> list[Column]:
 
 
 def _rollup_order(key: str) -> list[Column]:
-    return [F.col("realism").desc_nulls_last(), F.col("approvals").desc(), F.col(key).asc_nulls_first()]
+    # Realism equal to 9 decimals is a tie, broken by approvals and then the key.
+    return [F.round("realism", 9).desc_nulls_last(), F.col("approvals").desc(), F.col(key).asc_nulls_first()]
 
 
 def employer_rollup(

@@ -14,6 +14,11 @@ from sponsorscope.config import Profile
 from sponsorscope.operators.mart import MART_KEY
 from sponsorscope.operators.scoring import tier_rank
 
+def realism_desc() -> Column:
+    """Realism descending; values equal to 9 decimals are ties (float noise must not reorder rows)."""
+    return F.round("sponsorship_realism", 9).desc_nulls_last()
+
+
 def key_asc() -> list[Column]:
     """The mart key ascending with nulls first, the tie-breaker of every ranking."""
     return [F.col(c).asc_nulls_first() for c in MART_KEY]
@@ -124,7 +129,7 @@ RANKED_COLUMNS = (
 
 def _ranked(scored: DataFrame, branch: str, profile: Profile) -> DataFrame:
     rows = scored.filter((F.col("branch") == F.lit(branch)) & _in_targets("soc_code", profile.target_socs))
-    return rows.select(*RANKED_COLUMNS).orderBy(F.col("sponsorship_realism").desc_nulls_last(), *key_asc())
+    return rows.select(*RANKED_COLUMNS).orderBy(realism_desc(), *key_asc())
 
 
 def ranked_employers_capexempt(scored: DataFrame, profile: Profile = Profile()) -> DataFrame:
@@ -169,7 +174,7 @@ def cap_exempt_targets(scored: DataFrame) -> DataFrame:
     return rows.select(
         *MART_KEY, "cap_exempt_subcategory", "cap_exempt_confidence", "lca_filings_window",
         "uscis_initial_approvals_window", "sponsorship_realism", "evidence_tier",
-    ).orderBy(F.col("sponsorship_realism").desc_nulls_last(), *key_asc())
+    ).orderBy(realism_desc(), *key_asc())
 
 
 def red_flag_condition(min_filings: int = 100, low_rate: float = 0.6, level1: float = 0.5) -> Column:

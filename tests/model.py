@@ -216,6 +216,7 @@ def scored_mart(folder: str) -> list[dict]:
         shares = [sum(1 for _, _, lv, _ in items if lv == str(d)) / n for d in (1, 2, 3, 4)]
         naics = max((r["naics_code"] for r, _, _, _ in items if r["naics_code"] is not None), default="")
         sub = max(c[0] for _, _, _, c in items)
+        titles = [r["soc_title"] for r, _, _, _ in items if r["soc_title"] is not None]
         med = statistics.median(w for _, w, _, _ in items)
         p = pet.get((key[1], key[5]))
         approvals = p[0] if p else None
@@ -254,5 +255,6 @@ def scored_mart(folder: str) -> list[dict]:
                         uscis_initial_approvals_window=approvals, initial_approval_rate=rate,
                         oews_median_wage=mw.get((key[3], key[4])), staffing_firm_flag=flag, branch=branch,
                         sponsorship_realism=real, personal_score=personal, evidence_tier=tier,
-                        cap_exempt_subcategory=sub))
+                        cap_exempt_subcategory=sub, soc_title=max(titles) if titles else "Unknown",
+                        naics_code=naics))
     return out
