@@ -8,6 +8,7 @@ before the final merge, and only those k rows are numbered.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql import functions as F
 
 from sponsorscope.config import Profile
@@ -53,24 +54,15 @@ def apply_gates(scored: DataFrame, profile: Profile = Profile()) -> DataFrame:
 def sequential_rank(df: DataFrame, order: list[Column]) -> DataFrame:
     """Number all rows 1..n by a total ``order`` without moving them into one task.
 
-    The rows are range-partitioned by the sort; each task numbers its rows and
-    adds the count of rows in the tasks before it (one small row per task).
+    The rows are range-partitioned and sorted by Spark; ``zipWithIndex`` then
+    counts the rows of each sorted partition and numbers every row with its
+    partition's offset. Both passes run over the same shuffle output, so the
+    numbering follows the one sort exactly.
     """
-    ordered = df.orderBy(*order).withColumns(
-        {"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()}
-    )
-    per_part = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
-    offsets = per_part.select(
-        "_part",
-        "_first",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    ranked = ordered.join(F.broadcast(offsets), "_part").withColumn(
-        "rank", F.col("_offset") + (F.col("_seq") - F.col("_first")) + F.lit(1)
-    )
-    return ranked.drop("_part", "_seq", "_n", "_first", "_offset").orderBy("rank")
+    ordered = df.orderBy(*order)
+    schema = StructType([*ordered.schema.fields, StructField("rank", LongType(), False)])
+    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
+    return df.sparkSession.createDataFrame(numbered, schema)
 
 
 def rank_top(df: DataFrame, order: list[Column], k: int | None, partition: list[str] | None = None) -> DataFrame:
