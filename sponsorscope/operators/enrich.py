@@ -19,6 +19,7 @@ from sponsorscope.config import Rules
 from sponsorscope.operators.cap_exempt import classify_cap_exempt
 from sponsorscope.operators.geo import attach_metros
 from sponsorscope.operators.resolve import alias_table, resolve_employers
+from sponsorscope.operators.skew import split_hot_join
 
 ENRICHED_COLUMNS = (
     "case_number", "employer_name", "employer_norm", "employer_group", "cbsa_code",
@@ -69,22 +70,14 @@ def enrich_filings(staged: DataFrame, enrichment: Enrichment) -> DataFrame:
     """Every staged filing with employer key and group, metro and cap-exemption class.
 
     Same row count as the input. ``employer_group`` falls back to the key.
+    Both lookups split off hot keys (a dominant employer or worksite) so no
+    single task receives them whole.
     """
-    names = enrichment.decisions.join(enrichment.classes, "employer_norm", "left").select(
-        F.col("employer_name").alias("_name"),
-        "employer_norm",
-        F.coalesce("employer_group", "employer_norm").alias("employer_group"),
-        "cap_exempt_subcategory",
-        "cap_exempt_confidence",
-    )
+    names = name_dimension(enrichment).withColumnRenamed("employer_name", "_name")
     places = enrichment.metros.select(
         F.col("worksite_city").alias("_city"), F.col("worksite_state").alias("_state"), "cbsa_code"
     )
     # Null names and places are values of their own, so the joins are null-safe.
-    joined = staged.join(names, F.col("employer_name").eqNullSafe(F.col("_name")), "left")
-    joined = joined.join(
-        places,
-        F.col("worksite_city").eqNullSafe(F.col("_city")) & F.col("worksite_state").eqNullSafe(F.col("_state")),
-        "left",
-    )
+    joined = split_hot_join(staged, names, ["employer_name"], ["_name"])
+    joined = split_hot_join(joined, places, ["worksite_city", "worksite_state"], ["_city", "_state"])
     return joined.select(*ENRICHED_COLUMNS)
