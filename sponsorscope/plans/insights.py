@@ -236,3 +236,53 @@ def job_title_soc_crosswalk(staged_filings: DataFrame, market_wages: DataFrame,
         "job_title_key", "filings", "filed_soc_code", "soc_code", "soc_title_key", "score",
         (F.col("soc_code") == filed).alias("agrees_with_filing"),
     )
+
+
+def employer_wage_premium(mart: DataFrame) -> DataFrame:
+    """How each corporate group's filed wages compare with the market, weighted by filings.
+
+    Only mart rows with a market median count. ``premium_share`` is the share
+    of those filings in rows whose median filed wage is above the market
+    median; ``mean_gap`` is the filing-weighted mean of the row wage gaps.
+    """
+    rows = mart.filter(F.col("wage_gap_gross").isNotNull())
+    n = F.col("lca_filings_window")
+    per = rows.groupBy("employer_group").agg(
+        F.count(F.lit(1)).alias("rows_with_market"),
+        F.sum(n).cast("bigint").alias("filings_with_market"),
+        F.sum(F.when(F.col("wage_gap_gross") > 0, n).otherwise(F.lit(0))).alias("_above"),
+        F.sum(n * F.col("wage_gap_gross")).alias("_gap"),
+    )
+    return per.select(
+        "employer_group",
+        "rows_with_market",
+        "filings_with_market",
+        (F.col("_above") / F.col("filings_with_market")).cast("double").alias("premium_share"),
+        (F.col("_gap") / F.col("filings_with_market")).cast("double").alias("mean_gap"),
+    )
+
+
+def sponsor_concentration(mart: DataFrame) -> DataFrame:
+    """Concentration of filings among corporate groups per metro and occupation.
+
+    ``hhi`` is the Herfindahl index (sum of squared group shares, 1 for a single
+    sponsor); it is computed as sum(f^2) / (sum f)^2 in one aggregate, so no
+    window spans a cell. ``top_group`` is the group with the most filings
+    (ties to the smallest name).
+    """
+    per_group = mart.groupBy("cbsa_code", "soc_code", "employer_group").agg(
+        F.sum("lca_filings_window").alias("f")
+    )
+    per_cell = per_group.groupBy("cbsa_code", "soc_code").agg(
+        F.sum("f").cast("bigint").alias("filings"),
+        F.count(F.lit(1)).alias("groups"),
+        F.min_by("employer_group", F.struct((-F.col("f")).alias("nf"), F.col("employer_group").alias("g"))).alias("top_group"),
+        F.max("f").alias("_top"),
+        F.sum(F.col("f").cast("double") * F.col("f").cast("double")).alias("_sq"),
+    )
+    total = F.col("filings").cast("double")
+    return per_cell.select(
+        "cbsa_code", "soc_code", "filings", "groups", "top_group",
+        (F.col("_top") / total).alias("top_share"),
+        (F.col("_sq") / (total * total)).alias("hhi"),
+    )

@@ -387,3 +387,13 @@ def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     from sponsorscope.plans import refresh
 
     return refresh.incremental_refresh(spark, source_dir)
+
+
+def employer_wage_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Filing-weighted wage position of each corporate group against the market."""
+    return insights.employer_wage_premium(Pipeline(spark, source_dir).mart_fact)
+
+
+def sponsor_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Herfindahl concentration of filings among groups per metro and occupation."""
+    return insights.sponsor_concentration(Pipeline(spark, source_dir).mart_fact)

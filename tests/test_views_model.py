@@ -193,3 +193,30 @@ def test_regime_change(spark, sf001, scored):
             for g, v in acc.items()]
     cols = ["employer_group", "filings_pre", "filings_post", "change", "ratio", "approvals_pre"]
     assert _rows(jobs.regime_change_by_employer(spark, sf001), cols) == _sorted(want)
+
+
+def test_wage_premium_and_concentration(spark, sf001, scored):
+    acc = defaultdict(lambda: [0, 0, 0, 0.0])
+    for r in scored:
+        if r["median_wage_filed"] is not None and r["oews_median_wage"] is not None:
+            gap = r["median_wage_filed"] - r["oews_median_wage"]
+            a = acc[r["employer_group"]]
+            a[0] += 1
+            a[1] += r["lca_filings_window"]
+            a[2] += r["lca_filings_window"] if gap > 0 else 0
+            a[3] += r["lca_filings_window"] * gap
+    want = [(g, v[0], v[1], v[2] / v[1], v[3] / v[1]) for g, v in acc.items()]
+    cols = ["employer_group", "rows_with_market", "filings_with_market", "premium_share", "mean_gap"]
+    assert _rows(jobs.employer_wage_premium(spark, sf001), cols) == _sorted(want)
+
+    cells = defaultdict(Counter)
+    for r in scored:
+        cells[(r["cbsa_code"], r["soc_code"])][r["employer_group"]] += r["lca_filings_window"]
+    want = []
+    for (cbsa, soc), groups in cells.items():
+        total = sum(groups.values())
+        top = min(groups, key=lambda g: (-groups[g], g))
+        want.append((cbsa, soc, total, len(groups), top, groups[top] / total,
+                     sum((f / total) ** 2 for f in groups.values())))
+    cols = ["cbsa_code", "soc_code", "filings", "groups", "top_group", "top_share", "hhi"]
+    assert _rows(jobs.sponsor_concentration(spark, sf001), cols) == _sorted(want)
