@@ -30,7 +30,9 @@ from sponsorscope.operators import mart as M
 from sponsorscope.operators import scoring as S
 from sponsorscope.operators.enrich import Enrichment, build_enrichment, enrich_filings
 from sponsorscope.functions.lookups import watchlist_entries
-from sponsorscope.plans import reports, views
+from sponsorscope.functions.text import normalize_employer
+from sponsorscope.operators import quality
+from sponsorscope.plans import reports, shortlists, views
 from sponsorscope.plans.pipeline import Pipeline
 from sponsorscope.plans.warehouse import append_new, read_or_empty, table_exists, warehouse_for, write_table
 from sponsorscope.sources import api, layoffs, manifest as MF
@@ -131,9 +133,19 @@ class Refresh:
             if filing_years is not None:
                 staged = staged.filter(F.col("fiscal_year").isin(*filing_years))
             write_table(staged, self.path("staging", "filings"), ["fiscal_year"])
+            keyed = self.staged("filings").withColumn("employer_norm", normalize_employer("employer_name"))
+            usable, quarantined = quality.split_quarantine(keyed)
+            write_table(usable, self.path("staging", "filings_usable"), ["fiscal_year"])
+            write_table(quarantined, self.path("staging", "filings_quarantine"), ["fiscal_year"])
 
         def petitions():
-            staged = p.staged_petitions
+            broken = [r[0] for r in MF.petition_files_missing_columns(p.src.file_manifest).select("file_name").distinct().collect()]
+            for name in broken:
+                log.warning("petition file %s lacks a required column; skipped", name)
+            raw = p.src.uscis_petitions
+            if broken:
+                raw = raw.filter(~F.col("source_file").isin(*broken))
+            staged = ST.stage_petitions(raw)
             if petition_years is not None:
                 staged = staged.filter(F.col("fiscal_year").isin(*petition_years))
             write_table(staged, self.path("staging", "petitions"), ["fiscal_year"])
@@ -145,7 +157,10 @@ class Refresh:
             "institutions": lambda: write_table(p.staged_institutions, self.path("staging", "institutions")),
             "nonprofits": lambda: write_table(p.nonprofits, self.path("staging", "nonprofits")),
             "companies": lambda: write_table(api.company_tickers(p.src.api_responses), self.path("staging", "companies")),
-            "bls_series": lambda: write_table(api.series_observations(p.src.api_responses), self.path("staging", "bls_series")),
+            "bls_series": lambda: (
+                write_table(api.series_observations(p.src.api_responses), self.path("staging", "bls_series")),
+                write_table(api.rejected_series_responses(p.src.api_responses), self.path("staging", "bls_rejected")),
+            ),
             "layoff_notices": lambda: write_table(
                 layoffs.extract_layoff_notices(p.src.layoff_pages), self.path("staging", "layoff_notices")
             ),
@@ -197,6 +212,9 @@ class Refresh:
             scored = spark.read.parquet(self.path("marts", "mart_scored"))
             publish_views(spark, scored, self.path("views"), generation_stamp(s), s)
             write_reports(scored, self.path("reports"), s)
+            lists = shortlists.archetype_shortlists(scored, p.src.archetypes)
+            watch = watchlist_entries(p.src.watchlists, "shortlist_watch")
+            write_table(shortlists.personalized_shortlists(lists, watch), self.path("shortlists", "personalized"))
 
         return [("enrich", enrich), ("ledgers", ledgers), ("mart_fact", fact), ("score", score), ("views", publish)]
 

@@ -100,3 +100,27 @@ def changed_sources(manifest: DataFrame, force: bool = False) -> DataFrame:
     out = tagged.select("file_name", "source", F.col("fiscal_year").cast("int"), "sha256", change.alias("change"))
     out = out.dropDuplicates(["file_name"])
     return out if force else out.filter(F.col("change") != F.lit("unchanged"))
+
+
+# Petition file headers: logical column and the lower-case text its header contains.
+PETITION_HEADER_RULES: tuple[tuple[str, str, str], ...] = (
+    ("employer", "employer", "required"),
+    ("initial_approval", "initial approval", "required"),
+    ("initial_denial", "initial denial", "required"),
+)
+
+
+def petition_files_missing_columns(manifest: DataFrame) -> DataFrame:
+    """Landed petition files of the latest run whose headers lack a required column."""
+    files = manifest.filter(F.col("source") == F.lit("petitions"))
+    lowered = F.transform("headers", lambda h: F.lower(h))
+    missing = F.filter(
+        F.array(*[
+            F.when(~F.exists(lowered, lambda h, t=text: h.contains(t)), F.lit(logical))
+            for logical, text, need in PETITION_HEADER_RULES if need == "required"
+        ]),
+        lambda x: x.isNotNull(),
+    )
+    return files.select("run_id", "file_name", missing.alias("missing_required")).filter(
+        F.size("missing_required") > 0
+    )

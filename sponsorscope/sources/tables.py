@@ -15,6 +15,26 @@ from pyspark.errors import AnalysisException
 
 REQUIRED_TABLES = ("lca_filings",)
 
+_TEXT = "string"
+# Landed layouts of the sources that may be missing; a missing one reads as empty.
+OPTIONAL_SCHEMAS: dict[str, str] = {
+    "uscis_petitions": ", ".join(
+        f"{c} {_TEXT}" for c in (
+            "employer", "fiscal_year", "initial_approval", "initial_denial", "continuing_approval",
+            "continuing_denial", "naics", "tax_id", "state", "city", "zip", "source_file",
+        )
+    ) + ", landed_at timestamp_ntz",
+    "market_wages": ", ".join(
+        f"{c} {_TEXT}" for c in (
+            "area", "area_title", "occ_code", "occ_title", "tot_emp", "a_mean", "a_median", "a_pct10", "a_pct25",
+            "a_pct75", "a_pct90",
+        )
+    ) + ", vintage int",
+    "institutions": "unitid bigint, instnm string, ialias string, city string, stabbr string, control int, sector int",
+    "api_responses": "response_id bigint, source string, request_key string, fetched_at timestamp_ntz, http_status int, body string",
+    "layoff_pages": "page_id bigint, state string, url string, fetched_at timestamp_ntz, html string",
+}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -25,7 +45,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_optional(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+def read_optional(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:
     """Read a table that may be absent; an absent table is an empty one of ``schema``."""
     try:
         return spark.read.parquet(table_path(root, name))
@@ -48,5 +68,8 @@ class Sources:
             raise AttributeError(name)
         cache = self.__dict__["_cache"]
         if name not in cache:
-            cache[name] = read_table(self.spark, self.root, name)
+            if name in OPTIONAL_SCHEMAS:
+                cache[name] = read_optional(self.spark, self.root, name, OPTIONAL_SCHEMAS[name])
+            else:
+                cache[name] = read_table(self.spark, self.root, name)
         return cache[name]

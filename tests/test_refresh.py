@@ -34,3 +34,22 @@ def test_views_written_with_stamp(spark, sf0001):
     assert {r[0] for r in view.select("generated_at").distinct().collect()} <= {refresh.generation_stamp(refresh.DEFAULT)}
     empty = spark.read.option("header", True).csv(f"{root}/views/green_card_friendly_employers/csv")
     assert counts["green_card_friendly_employers"] == 0 and empty.count() == 0
+
+
+def test_missing_optional_sources_act_as_empty(spark, sf0001, tmp_path):
+    import os
+
+    for name in os.listdir(sf0001):
+        if name not in ("uscis_petitions.parquet", "market_wages.parquet"):
+            os.symlink(os.path.join(sf0001, name), tmp_path / name)
+    mart = jobs.build_mart_fact(spark, str(tmp_path))
+    rows = mart.collect()
+    assert rows and all(r["uscis_initial_approvals_window"] is None and r["oews_median_wage"] is None for r in rows)
+    assert len(rows) == jobs.build_mart_fact(spark, sf0001).count()
+
+
+def test_missing_filings_fail(spark, tmp_path):
+    import pytest
+
+    with pytest.raises(Exception):
+        jobs.build_mart_fact(spark, str(tmp_path)).count()
