@@ -220,3 +220,92 @@ def test_wage_premium_and_concentration(spark, sf001, scored):
                      sum((f / total) ** 2 for f in groups.values())))
     cols = ["cbsa_code", "soc_code", "filings", "groups", "top_group", "top_share", "hhi"]
     assert _rows(jobs.sponsor_concentration(spark, sf001), cols) == _sorted(want)
+
+
+KEY = ("employer_name", "employer_norm", "employer_group", "cbsa_code", "soc_code", "window_label")
+
+
+def _key_order(r):
+    return tuple((r[c] is not None, r[c] or "") for c in KEY)
+
+
+def test_top_by_realism(spark, sf001, scored):
+    lists = (
+        ("subject_target", lambda r: r["branch"] == "CAP_SUBJECT" and r["soc_code"] in TARGETS, 20),
+        ("exempt_all", lambda r: r["branch"] == "CAP_EXEMPT", 20),
+        ("exempt_target", lambda r: r["branch"] == "CAP_EXEMPT" and r["soc_code"] in TARGETS, 30),
+    )
+    want = set()
+    for name, keep, k in lists:
+        rows = sorted((r for r in scored if keep(r)), key=lambda r: (-round(r["sponsorship_realism"], 9), _key_order(r)))[:k]
+        want |= {(name, i + 1, *(r[c] for c in KEY)) for i, r in enumerate(rows)}
+    got = {(r["list"], r["rank"], *(r[c] for c in KEY)) for r in jobs.top_by_realism(spark, sf001).collect()}
+    assert got == want
+
+
+def test_ranked_views_order(spark, sf001, scored):
+    for job, branch in ((jobs.ranked_employers_capexempt, "CAP_EXEMPT"), (jobs.ranked_employers_capsubject, "CAP_SUBJECT")):
+        rows = sorted((r for r in scored if r["branch"] == branch and r["soc_code"] in TARGETS),
+                      key=lambda r: (-round(r["sponsorship_realism"], 9), _key_order(r)))
+        got = [tuple(r[c] for c in KEY) for r in job(spark, sf001).collect()]
+        assert got == [tuple(r[c] for c in KEY) for r in rows]
+
+
+def test_allow_deny_and_display(spark, sf001, scored):
+    watch = pd.read_parquet(f"{sf001}/watchlists.parquet")
+    allow = {model.norm_emp(e) for e in watch[watch.list_name == "employer_allow"].entry}
+    deny = {model.norm_emp(e) for e in watch[watch.list_name == "employer_deny"].entry}
+    rank = {"HIGH": 3, "MEDIUM": 2}
+    gated = [r for r in scored if r["branch"] == "CAP_EXEMPT" and not r["staffing_firm_flag"]
+             and (r["median_wage_filed"] or 0) >= 75000 and r["soc_code"] in TARGETS
+             and (r["cbsa_code"] is None or r["cbsa_code"] in model.METRO_W) and rank.get(r["evidence_tier"], 1) >= 2]
+    kept = [r for r in gated if (not allow or r["employer_norm"] in allow) and r["employer_norm"] not in deny]
+
+    def order(r):
+        return (-round(r["personal_score"], 9), -rank.get(r["evidence_tier"], 1), _key_order(r))
+
+    want = [(i + 1, *(r[c] for c in KEY)) for i, r in enumerate(sorted(kept, key=order)[:500])]
+    got = [(r["rank"], *(r[c] for c in KEY)) for r in jobs.allow_deny_targets(spark, sf001).orderBy("rank").collect()]
+    assert got == want
+
+    top = sorted(gated, key=order)[:500]
+    text = {r["rank"]: r for r in jobs.display_columns(spark, sf001).collect()}
+    for i, r in enumerate(top, start=1):
+        w, rate, real = r["median_wage_filed"], r["initial_approval_rate"], r["sponsorship_realism"]
+        assert text[i]["wage_text"] == ("—" if w is None else f"${w:,.0f}")
+        assert text[i]["rate_text"] == ("—" if rate is None else f"{round(rate * 100)}%")
+        assert text[i]["filings_text"] == f"{int(r['lca_filings_window']):,}"
+        assert text[i]["realism_text"] == f"{real:.2f}"
+        assert text[i]["realism_band"] == ("good" if real >= 0.5 else "med" if real >= 0.25 else "low")
+
+
+def test_approximations_within_bounds(spark, sf001):
+    import math
+
+    exact = {tuple(r[c] for c in KEY): r for r in jobs.aggregate_filings(spark, sf001).collect()}
+    enriched = jobs.enrich_filings(spark, sf001).toPandas()
+    enriched = enriched[(enriched.fiscal_year.between(2022, 2025)) & enriched.wage_rate_annual.notna() & (enriched.employer_norm != "")]
+    enriched = enriched.assign(window_label=["FY2025+" if y >= 2025 else "pre-FY2025" for y in enriched.fiscal_year])
+    enriched = enriched.fillna({c: "<null>" for c in KEY})
+    groups = {k: sorted(g.wage_rate_annual) for k, g in enriched.groupby(list(KEY))}
+    for r in jobs.approx_median_wages(spark, sf001).collect():
+        key = tuple(r[c] for c in KEY)
+        values = groups[tuple("<null>" if v is None else v for v in key)]
+        n = len(values)
+        v = r["median_wage_approx"]
+        assert v in values and r["lca_filings_window"] == exact[key]["lca_filings_window"] == n
+        assert sum(x < v for x in values) <= math.ceil(0.51 * n) and sum(x <= v for x in values) >= math.floor(0.49 * n)
+
+    all_years = jobs.enrich_filings(spark, sf001).filter("employer_norm <> ''").selectExpr(
+        "cbsa_code", "CASE WHEN fiscal_year >= 2025 THEN 'FY2025+' ELSE 'pre-FY2025' END AS window_label", "employer_norm")
+    from pyspark.sql import functions as F
+
+    truth = {(r[0], r[1]): (r[2], r[3]) for r in all_years.groupBy("cbsa_code", "window_label").agg(
+        F.count(F.lit(1)), F.count_distinct("employer_norm")).collect()}
+    for r in jobs.approx_distinct_employers(spark, sf001).collect():
+        filings, distinct = truth[(r["cbsa_code"], r["window_label"])]
+        assert r["filings"] == filings
+        if distinct < 20:
+            assert r["employers_approx"] == distinct
+        else:
+            assert abs(r["employers_approx"] - distinct) <= 0.05 * distinct
