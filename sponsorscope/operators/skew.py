@@ -1,10 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A lookup join of a large fact table against a dimension with unique keys is
-split in two: the hot keys (those holding more rows than an average shuffle
-partition) join a broadcast of just their dimension rows, whose size is
-bounded by the number of hot keys; every other key joins by shuffle as usual.
-Hot keys are found with a map-side-combined count of the key column alone.
+split in two: the hot keys (those holding more rows than a shuffle partition
+should, ``sponsorscope.hotKeyRows``, default one million) join a broadcast of
+just their dimension rows, whose size is bounded by the number of hot keys;
+every other key joins by shuffle as usual. Hot keys are found in one job, a
+map-side-combined count of the key columns alone.
 """
 
 from __future__ import annotations
@@ -16,18 +17,16 @@ from pyspark.sql import functions as F
 
 # At most this many keys are treated as hot (and broadcast from the dimension).
 MAX_HOT_KEYS = 10_000
+HOT_ROWS_CONF = "sponsorscope.hotKeyRows"
+DEFAULT_HOT_ROWS = 1_000_000
 
 
-def hot_keys(big: DataFrame, keys: list[str], max_hot: int = MAX_HOT_KEYS) -> list[tuple]:
-    """Key values holding more rows than an average shuffle partition."""
-    spark = big.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+def hot_keys(big: DataFrame, keys: list[str], hot_rows: int | None = None, max_hot: int = MAX_HOT_KEYS) -> list[tuple]:
+    """Key values holding at least ``hot_rows`` rows (the largest first, at most ``max_hot``)."""
+    if hot_rows is None:
+        hot_rows = int(big.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
     counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).collect()[0][0] or 0
-    if total == 0:
-        return []
-    threshold = max(total // max(parts, 1), 1)
-    rows = counts.filter(F.col("_n") > F.lit(threshold)).orderBy(F.col("_n").desc()).limit(max_hot).collect()
+    rows = counts.filter(F.col("_n") >= F.lit(hot_rows)).orderBy(F.col("_n").desc()).limit(max_hot).collect()
     return [tuple(r[k] for k in keys) for r in rows]
 
 

@@ -15,7 +15,8 @@ def test_split_join_equals_plain_join(spark):
     dim = spark.createDataFrame(
         [("HOT", "g-hot"), (None, "g-null"), *[(f"k{i}", f"g{i}") for i in range(40)]], "key string, grp string"
     )
-    assert ("HOT",) in hot_keys(big, ["name"])
-    split = split_hot_join(big, dim, ["name"], ["key"])
+    hot = hot_keys(big, ["name"], hot_rows=500)
+    assert hot == [("HOT",)]
+    split = split_hot_join(big, dim, ["name"], ["key"], hot=hot)
     plain = big.join(dim, big["name"].eqNullSafe(dim["key"]), "left").select("id", "name", "grp")
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
