@@ -64,16 +64,24 @@ def _alias_rows(aliases: DataFrame) -> list[tuple[str, str, int]]:
 def fuzzy_alias_matches(names: DataFrame, aliases: DataFrame) -> DataFrame:
     """Best alias per distinct non-empty ``employer_norm`` by token-sort similarity.
 
-    Ties go to the alias with the smallest position. Names are compared with
-    aliases only, never with each other.
+    ``names`` has one row per distinct raw name (``employer_norm`` among its
+    columns). Ties go to the alias with the smallest position. Names are
+    compared with aliases only, never with each other.
     """
-    distinct_names = names.select("employer_norm").filter(F.col("employer_norm") != F.lit("")).distinct()
-    matched = best_matches(distinct_names, "employer_norm", _alias_rows(aliases))
-    return matched.select(
+    # ``names`` holds one row per distinct raw name with its key. Scoring it
+    # directly (keys repeated by a few spellings are scored again and folded
+    # afterwards) keeps the key's regular expressions above that distinct:
+    # a distinct-of-keys on top would let the optimizer drop the distinct on
+    # names and normalise every filing instead of every name.
+    matched = best_matches(names.select("employer_norm"), "employer_norm", _alias_rows(aliases))
+    folded = matched.filter(F.col("text") != F.lit("")).groupBy("text").agg(
+        F.min(F.struct("match_position", "match_key", "match_value", "score")).alias("m")
+    )
+    return folded.select(
         F.col("text").alias("employer_norm"),
-        F.col("match_key").alias("alias_key"),
-        F.col("match_value").alias("canonical_group"),
-        F.col("score"),
+        F.col("m.match_key").alias("alias_key"),
+        F.col("m.match_value").alias("canonical_group"),
+        F.col("m.score").alias("score"),
     )
 
 

@@ -32,19 +32,24 @@ def _rollup_filter(min_wage: float, cap_exempt_only: bool, exclude_staffing: boo
     return cond
 
 
-def _rollup_aggregates() -> list[Column]:
+def _rollup_aggregates(only: Column | None = None, suffix: str = "") -> list[Column]:
+    """Rollup measures; with ``only`` they count just the rows where it holds."""
+
+    def v(c: str) -> Column:
+        return F.col(c) if only is None else F.when(only, F.col(c))
+
     return [
-        F.coalesce(F.sum("uscis_initial_approvals_window"), F.lit(0)).cast("bigint").alias("approvals"),
-        F.coalesce(F.sum("lca_filings_window"), F.lit(0)).cast("bigint").alias("lcas"),
-        F.avg("initial_approval_rate").alias("approval_rate"),
-        F.avg("median_wage_filed").alias("avg_wage"),
-        F.max("sponsorship_realism").alias("realism"),
-        F.mode("evidence_tier", True).alias("evidence_tier"),
-        F.mode("cap_exempt_subcategory", True).alias("cap_exempt"),
-        F.mode("branch", True).alias("branch"),
-        F.coalesce(F.bool_or("staffing_firm_flag"), F.lit(False)).alias("staffing"),
-        F.array_sort(F.collect_set("soc_code")).alias("socs"),
-        F.array_sort(F.collect_set("cbsa_code")).alias("cbsas"),
+        F.coalesce(F.sum(v("uscis_initial_approvals_window")), F.lit(0)).cast("bigint").alias("approvals" + suffix),
+        F.coalesce(F.sum(v("lca_filings_window")), F.lit(0)).cast("bigint").alias("lcas" + suffix),
+        F.avg(v("initial_approval_rate")).alias("approval_rate" + suffix),
+        F.avg(v("median_wage_filed")).alias("avg_wage" + suffix),
+        F.max(v("sponsorship_realism")).alias("realism" + suffix),
+        F.mode(v("evidence_tier"), True).alias("evidence_tier" + suffix),
+        F.mode(v("cap_exempt_subcategory"), True).alias("cap_exempt" + suffix),
+        F.mode(v("branch"), True).alias("branch" + suffix),
+        F.coalesce(F.bool_or(v("staffing_firm_flag")), F.lit(False)).alias("staffing" + suffix),
+        F.array_sort(F.collect_set(v("soc_code"))).alias("socs" + suffix),
+        F.array_sort(F.collect_set(v("cbsa_code"))).alias("cbsas" + suffix),
     ]
 
 
@@ -83,26 +88,34 @@ def archetype_shortlists(
     exempt_k: int = 20,
     subject_k: int = 15,
 ) -> DataFrame:
-    """Per archetype, a cap-exempt top list and a lottery-subject top list of employer rollups."""
+    """Per archetype, a cap-exempt top list and a lottery-subject top list of employer rollups.
+
+    Both lanes come from one grouped pass: the cap-exempt lane's measures are
+    conditional aggregates over the exempt rows, the other lane's over all
+    rows; the two rollups are then stacked and cut per (archetype, lane).
+    """
     arch = archetypes.select(
         F.col("name").alias("archetype"),
         F.col("tier").alias("archetype_tier"),
         F.explode(F.array_distinct("socs")).alias("soc_code"),
     )
     base = scored.filter(_rollup_filter(min_wage, False, True)).join(F.broadcast(arch), "soc_code")
-    exempt = (
-        base.filter(F.col("branch") == F.lit("CAP_EXEMPT"))
-        .groupBy("archetype", "archetype_tier", "employer_name")
-        .agg(*_rollup_aggregates())
-        .withColumn("lane", F.lit("cap_exempt"))
+    exempt = F.col("branch") == F.lit("CAP_EXEMPT")
+    both = base.groupBy("archetype", "archetype_tier", "employer_name").agg(
+        *_rollup_aggregates(exempt, "_x"), *_rollup_aggregates()
     )
-    subject = (
-        base.groupBy("archetype", "archetype_tier", "employer_name")
-        .agg(*_rollup_aggregates())
-        .filter(F.col("branch") == F.lit("CAP_SUBJECT"))
-        .withColumn("lane", F.lit("cap_subject"))
+
+    def lane(name: str, suffix: str) -> Column:
+        return F.struct(F.lit(name).alias("lane"), *[F.col(c + suffix).alias(c) for c in ROLLUP_COLUMNS])
+
+    stacked = both.select(
+        "archetype", "archetype_tier", "employer_name",
+        F.explode(F.array(lane("cap_exempt", "_x"), lane("cap_subject", ""))).alias("l"),
+    ).select("archetype", "archetype_tier", "employer_name", "l.*")
+    lanes = stacked.filter(
+        (F.col("approvals") > 0)
+        & ((F.col("lane") == F.lit("cap_exempt")) | (F.col("branch") == F.lit("CAP_SUBJECT")))
     )
-    lanes = exempt.unionByName(subject).filter(F.col("approvals") > 0)
     ranked = rank_top(lanes, _rollup_order("employer_name"), max(exempt_k, subject_k), partition=["archetype", "lane"])
     limit = F.when(F.col("lane") == F.lit("cap_exempt"), F.lit(exempt_k)).otherwise(F.lit(subject_k))
     return ranked.filter(F.col("rank") <= limit).select(
