@@ -309,3 +309,32 @@ def test_approximations_within_bounds(spark, sf001):
             assert r["employers_approx"] == distinct
         else:
             assert abs(r["employers_approx"] - distinct) <= 0.05 * distinct
+
+
+def test_layoff_adjusted_and_personalized(spark, sf001, scored):
+    recent = {r["employer_norm"]: r for r in jobs.recent_layoffs_per_employer(spark, sf001).collect()}
+    got = {tuple(r[c] for c in KEY): r for r in jobs.layoff_adjusted_scores(spark, sf001).collect()}
+    for r in scored:
+        g = got[tuple(r[c] for c in KEY)]
+        lay = recent.get(r["employer_norm"])
+        if lay is None:
+            pen = 0.0
+        elif lay["layoff_positions_recent"] <= 0:
+            pen = 0.1
+        else:
+            pen = min(0.9, 0.1 + lay["layoff_positions_recent"] / 5000)
+        real = max(0.0, r["sponsorship_realism"] * (1 - pen))
+        personal = r["personal_score"] - 0.45 * r["sponsorship_realism"] + 0.45 * real - 0.25 * pen
+        assert g["layoff_penalty"] == pytest.approx(pen)
+        assert g["sponsorship_realism"] == pytest.approx(real, abs=1e-9)
+        assert g["personal_score"] == pytest.approx(personal, abs=1e-9)
+
+    watch = pd.read_parquet(f"{sf001}/watchlists.parquet")
+    entries = list(watch[watch.list_name == "shortlist_watch"].entry)
+    lists = {(r["archetype"], r["lane"], r["rank"]): r for r in jobs.archetype_shortlists(spark, sf001).collect()}
+    for r in jobs.personalized_shortlists(spark, sf001).collect():
+        src = lists[(r["archetype"], r["lane"], r["rank"])]
+        assert r["tracked"] == any(e in src["employer_name"].upper() for e in entries)
+        assert r["soc_list"] == ", ".join(src["socs"][:4])
+        assert r["metro_list"] == (", ".join(src["cbsas"][:3]) if src["cbsas"] else "off-map")
+        assert r["cap_label"] == (src["cap_exempt"] if src["cap_exempt"] not in (None, "NONE") else "cap-subject")
