@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from sponsorscope.operators.skew import hot_keys, split_hot_join
+from sponsorscope.operators.skew import hot_key_counts, hot_keys, split_hot_join
 
 
 def test_split_join_equals_plain_join(spark):
@@ -15,8 +15,11 @@ def test_split_join_equals_plain_join(spark):
     dim = spark.createDataFrame(
         [("HOT", "g-hot"), (None, "g-null"), *[(f"k{i}", f"g{i}") for i in range(40)]], "key string, grp string"
     )
-    hot = hot_keys(big, ["name"], hot_rows=500)
-    assert hot == [("HOT",)]
-    split = split_hot_join(big, dim, ["name"], ["key"], hot=hot)
+    assert hot_keys(big, ["name"], hot_rows=500) == [("HOT",)]
+    hot = hot_key_counts(big, ["name"], hot_rows=500)
+    assert hot == [("HOT", 2000)]
+    split = split_hot_join(big, dim, ["name"], ["key"], hot=hot, hot_rows=500)
+    # The hot key is spread over four salts.
+    assert split.count() == big.count()
     plain = big.join(dim, big["name"].eqNullSafe(dim["key"]), "left").select("id", "name", "grp")
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
