@@ -161,15 +161,29 @@ def approx_median_wages(enriched: DataFrame, windows: Windows = Windows(), accur
     )
 
 
-def approx_distinct_employers(enriched: DataFrame, post_regime_fy: int = 2025, lg_k: int = 14) -> DataFrame:
-    """Approximate distinct employer keys per metro and regime window (HLL sketches)."""
+def approx_distinct_employers(
+    staged: DataFrame, names: DataFrame, places: DataFrame, post_regime_fy: int = 2025, lg_k: int = 14
+) -> DataFrame:
+    """Approximate distinct employer keys per metro and regime window (HLL sketches), all staged years.
+
+    Filings are first counted per (name, worksite, window) — a partial
+    aggregate that folds hot employers — and only those cells meet the name
+    and place dimensions.
+    """
     from sponsorscope.functions.parse import regime_label
 
-    rows = enriched.filter(F.col("employer_norm") != F.lit("")).withColumn(
-        "window_label", regime_label(F.col("fiscal_year"), post_regime_fy)
+    cells = (
+        staged.withColumn("window_label", regime_label(F.col("fiscal_year"), post_regime_fy))
+        .groupBy("employer_name", "worksite_city", "worksite_state", "window_label")
+        .agg(F.count(F.lit(1)).alias("weight"))
+    )
+    n = names.select(F.col("employer_name").alias("_name"), "employer_norm")
+    p = places.select(F.col("worksite_city").alias("_city"), F.col("worksite_state").alias("_state"), "cbsa_code")
+    joined = cells.join(n, F.col("employer_name").eqNullSafe(F.col("_name")), "left").join(
+        p, F.col("worksite_city").eqNullSafe(F.col("_city")) & F.col("worksite_state").eqNullSafe(F.col("_state")), "left"
     )
-    return rows.groupBy("cbsa_code", "window_label").agg(
-        F.count(F.lit(1)).alias("filings"),
+    return joined.filter(F.col("employer_norm") != F.lit("")).groupBy("cbsa_code", "window_label").agg(
+        F.sum("weight").cast("bigint").alias("filings"),
         F.hll_sketch_estimate(F.hll_sketch_agg("employer_norm", lg_k)).alias("employers_approx"),
     )
 
@@ -179,11 +193,23 @@ def approx_distinct_employers(enriched: DataFrame, post_regime_fy: int = 2025, l
 LEVEL_BAND_COLUMNS = (("1", "oews_p10"), ("2", "oews_p25"), ("3", "oews_median_wage"), ("4", "oews_p75"))
 
 
-def wage_gap_within_level(enriched: DataFrame, market_wages: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """Filed wages against the market wage of the same level band, per mart grain and level."""
-    rows = mart_filings(enriched, windows).filter(F.col("pw_wage_level_digit").isin("1", "2", "3", "4"))
+def wage_gap_within_level(cells: DataFrame, names: DataFrame, places: DataFrame, market_wages: DataFrame) -> DataFrame:
+    """Filed wages against the market wage of the same level band, per mart grain and level.
+
+    Built from filing cells (see ``operators.mart.filing_cells``): the median is
+    a frequency-weighted exact percentile over the cells of a grain and level.
+    """
+    n = names.select(F.col("employer_name").alias("_name"), "employer_norm", "employer_group")
+    p = places.select(F.col("worksite_city").alias("_city"), F.col("worksite_state").alias("_state"), "cbsa_code")
+    rows = (
+        cells.filter(F.col("pw_wage_level_digit").isin("1", "2", "3", "4"))
+        .join(n, F.col("employer_name").eqNullSafe(F.col("_name")), "left")
+        .join(p, F.col("worksite_city").eqNullSafe(F.col("_city")) & F.col("worksite_state").eqNullSafe(F.col("_state")), "left")
+        .filter(F.col("employer_norm") != F.lit(""))
+    )
     per = rows.groupBy(*MART_KEY, F.col("pw_wage_level_digit").alias("wage_level")).agg(
-        F.count(F.lit(1)).alias("filings"), F.median("wage_rate_annual").alias("median_wage_filed")
+        F.sum("weight").cast("bigint").alias("filings"),
+        F.percentile("wage_rate_annual", 0.5, F.col("weight")).alias("median_wage_filed"),
     )
     wages = market_wages.select("cbsa_code", "soc_code", *[c for _, c in LEVEL_BAND_COLUMNS])
     joined = per.join(wages, ["cbsa_code", "soc_code"], "left")

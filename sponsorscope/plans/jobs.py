@@ -333,13 +333,20 @@ def approx_median_wages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_employers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from sponsorscope.operators.enrich import name_dimension
+
     p = Pipeline(spark, source_dir)
-    return insights.approx_distinct_employers(p.enriched_filings, p.settings.windows.post_regime_fy)
+    return insights.approx_distinct_employers(
+        p.staged_filings, name_dimension(p.enrichment), p.enrichment.metros, p.settings.windows.post_regime_fy
+    )
 
 
 def wage_gap_within_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    from sponsorscope.operators.enrich import name_dimension
+
     p = Pipeline(spark, source_dir)
-    return insights.wage_gap_within_level(p.enriched_filings, p.staged_market_wages, p.settings.windows)
+    cells = M.filing_cells(p.staged_filings, p.settings.windows)
+    return insights.wage_gap_within_level(cells, name_dimension(p.enrichment), p.enrichment.metros, p.staged_market_wages)
 
 
 def job_title_soc_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
