@@ -9,6 +9,7 @@ refreshes of different inputs never share tables.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,11 +56,18 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> int:
     """Append the rows whose key is not in the table yet; a rerun appends nothing.
 
-    The new rows are checkpointed before the append, so the job that writes
-    never reads the folder it writes to.
+    The new rows are materialised before the append (checkpointed, or written
+    to a pending table when the session names no checkpoint folder), so the
+    job that writes never reads the folder it writes to.
     """
     existing = read_or_empty(spark, path, rows.schema)
-    fresh = rows.join(existing.select(*key).distinct(), key, "left_anti").checkpoint()
+    fresh = rows.join(existing.select(*key).distinct(), key, "left_anti")
+    if spark.sparkContext.getCheckpointDir():
+        fresh = fresh.checkpoint()
+    else:
+        pending = f"{path.rstrip('/')}_pending/{uuid.uuid4().hex}"
+        fresh.write.mode("overwrite").parquet(pending)
+        fresh = spark.read.parquet(pending)
     n = fresh.count()
     if n:
         fresh.write.mode("append").format("parquet").save(path)

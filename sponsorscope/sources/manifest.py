@@ -110,13 +110,17 @@ PETITION_HEADER_RULES: tuple[tuple[str, str, str], ...] = (
 )
 
 
+def _contains(text: str):
+    return lambda header: header.contains(text)
+
+
 def petition_files_missing_columns(manifest: DataFrame) -> DataFrame:
-    """Landed petition files of the latest run whose headers lack a required column."""
+    """Landed petition files whose headers lack a required column."""
     files = manifest.filter(F.col("source") == F.lit("petitions"))
     lowered = F.transform("headers", lambda h: F.lower(h))
     missing = F.filter(
         F.array(*[
-            F.when(~F.exists(lowered, lambda h, t=text: h.contains(t)), F.lit(logical))
+            F.when(~F.exists(lowered, _contains(text)), F.lit(logical))
             for logical, text, need in PETITION_HEADER_RULES if need == "required"
         ]),
         lambda x: x.isNotNull(),

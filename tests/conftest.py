@@ -24,6 +24,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+        .config("sponsorscope.warehouse.dir", os.path.join(scratch, "sponsorscope"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -53,3 +53,15 @@ def test_missing_filings_fail(spark, tmp_path):
 
     with pytest.raises(Exception):
         jobs.build_mart_fact(spark, str(tmp_path)).count()
+
+
+def test_refresh_stages_every_source(spark, sf0001):
+    from sponsorscope.plans import refresh as R
+
+    run = R.Refresh(spark, sf0001)
+    for name, action in run.stage_sources():
+        action()
+    for source in ("filings", "petitions", "market_wages", "institutions", "nonprofits", "companies", "bls_series",
+                   "layoff_notices", "filings_usable", "filings_quarantine", "bls_rejected"):
+        spark.read.parquet(run.path("staging", source)).count()
+    assert spark.read.parquet(run.path("staging", "petitions")).count() == jobs.ingest_petitions(spark, sf0001).count()
