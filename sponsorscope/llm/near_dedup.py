@@ -14,9 +14,9 @@ five-word shingles. The steps:
    cannot reach the threshold with any of them, and leaves.
 4. In each bucket, one hub is paired with every other member, so a bucket of n
    documents gives n - 1 pairs. Pairs are confirmed on the full texts.
-5. Where a bucket still holds documents of different components, its members
-   outside the hub's component are paired with those of other components that they
-   can reach by their counts. So no link between components is lost to the stars.
+5. Where a bucket still holds documents of different components, those outside the
+   hub's component look for partners by their rarest shingles, which finds every
+   document alike enough. So no link between components is lost to the stars.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -98,8 +98,8 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sign, schema)
 
 
-def unshared_counts(texts: DataFrame) -> DataFrame:
-    """``id`` and ``alone``: how many of its shingles no other of the ``texts`` has (rows without any are left out)."""
+def shingle_table(texts: DataFrame) -> DataFrame:
+    """One row per text and distinct shingle: ``id``, ``n_shingles`` of the text, ``shingle``."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(BETWEEN_SPACES)
@@ -109,8 +109,35 @@ def unshared_counts(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
     schema = StructType([texts.schema["id"], StructField("shingles", ArrayType(LongType()))])
-    owners = texts.mapInArrow(spread, schema).select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    return owners.agg(F.min("id").alias("id"), F.max("id").alias("last")).where(F.col("id") == F.col("last")).groupBy("id").agg(F.count("*").alias("alone"))
+    return texts.mapInArrow(spread, schema).select(
+        "id", F.size("shingles").cast("long").alias("n_shingles"), F.explode("shingles").alias("shingle")
+    )
+
+
+def unshared_counts(table: DataFrame) -> DataFrame:
+    """``id`` and ``alone``: how many of its shingles no other text has (texts without any are left out)."""
+    owners = table.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+    return owners.where(F.col("id") == F.col("last")).groupBy("id").agg(F.count("*").alias("alone"))
+
+
+def pairs_by_rare_shingles(probes: DataFrame, table: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) that hold every text of ``table`` alike enough to one of the ``probes`` (``id``).
+
+    Two sets with enough in common cannot differ in all of the rarest shingles of
+    one of them. How many of those must be looked at depends on the size of the
+    other set, so each carries the largest size for which it counts. A passage that
+    thousands of copies share ranks behind what sets a text apart from them, and is
+    not looked at for partners of the same size.
+    """
+    frequency = table.groupBy("shingle").agg(F.count("*").alias("texts"))
+    own = table.join(probes.select("id"), "id").join(frequency, "shingle")
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("texts", "shingle"))
+    reach = (100 + THRESHOLD) * (F.col("n_shingles") - F.col("rank") + 1) / THRESHOLD - F.col("n_shingles")
+    rare = own.withColumn("rank", rank).select(F.col("id").alias("probe"), "shingle", "n_shingles", reach.alias("largest")).where(
+        100 * F.col("largest") >= THRESHOLD * F.col("n_shingles")
+    ).drop("n_shingles")
+    met = rare.join(table, "shingle").where((F.col("n_shingles") <= F.col("largest")) & (F.col("id") != F.col("probe")))
+    return met.select(F.least("probe", "id").alias("a"), F.greatest("probe", "id").alias("b")).distinct()
 
 
 def can_reach(shared_a: Column, n_a: Column, shared_b: Column, n_b: Column) -> Column:
@@ -162,8 +189,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     texts = stored(source.join(seated.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "candidate_texts")
     shared = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
+    table = stored(shingle_table(texts), "candidate_shingles")
     hopeful = stored(
-        seated.join(unshared_counts(texts), "id", "left").withColumn("shared", shared).drop("alone")
+        seated.join(unshared_counts(table), "id", "left").withColumn("shared", shared).drop("alone")
         .where(100 * F.col("shared") >= THRESHOLD * F.col("n_shingles")),
         "seats",
     )
@@ -177,15 +205,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     groups = connected_components(links)
     placed = hopeful.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    torn = placed.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.min_by("component", F.struct(1 - F.col("shared") / F.col("n_shingles"), "id")).alias("main")
-    ).where(F.col("low") < F.col("high")).select("bucket", "main")
-    left = stored(placed.join(torn, "bucket"), "torn_buckets")
-    a, b = left.where(F.col("component") != F.col("main")).alias("a"), left.alias("b")
-    rest = a.join(b, "bucket").where(
-        (F.col("a.component") != F.col("b.component"))
-        & can_reach(F.col("a.shared"), F.col("a.n_shingles"), F.col("b.shared"), F.col("b.n_shingles"))
-    ).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+    main = F.min_by("component", F.struct(1 - F.col("shared") / F.col("n_shingles"), "id")).alias("main")
+    torn = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), main)
+    outside = placed.join(torn.where(F.col("low") < F.col("high")), "bucket").where(F.col("component") != F.col("main"))
+    met = pairs_by_rare_shingles(stored(outside.select("id").distinct(), "outsiders"), table)
+    side = lambda name: placed.select(F.col("id").alias(name), F.col("component").alias(f"component_{name}")).distinct()
+    rest = met.join(side("a"), "a").join(side("b"), "b").where(F.col("component_a") != F.col("component_b")).select("a", "b")
     more = stored(confirmed(rest, texts), "other_links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
