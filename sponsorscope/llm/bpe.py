@@ -18,6 +18,7 @@ Two kinds of reuse, both bounded in memory and kept by each worker process:
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Iterator
 
@@ -29,8 +30,9 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from sponsorscope.llm.shared import worker_state
 from sponsorscope.llm.words import slices
 
-MAX_WORDS = 800_000
-MAX_CHUNK_IDS = 30_000_000
+MAX_WORDS = 700_000
+MAX_OPENINGS = 50_000
+MAX_CHUNK_IDS = 20_000_000
 WINDOW = 8
 CUT_MASK = np.uint32(0x3FF)
 BLANK_RUN = re.compile(r"\s\s")
@@ -44,6 +46,14 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
+def vocabulary(tokenizer_json: str) -> list[bytes]:
+    """The bytes that each id stands for; those of special tokens are their names."""
+    parsed, alphabet = json.loads(tokenizer_json), byte_alphabet()
+    pieces = {i: bytes(alphabet[c] for c in token) for token, i in parsed["model"]["vocab"].items() if all(c in alphabet for c in token)}
+    pieces |= {token["id"]: token["content"].encode("utf-8") for token in parsed["added_tokens"]}
+    return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
+
+
 class Encoder:
     """Encodes and decodes texts with one tokenizer file."""
 
@@ -53,16 +63,12 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        added = self.tokenizer.get_added_tokens_decoder()
-        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        alphabet = byte_alphabet()
-        self.pieces = [
-            added[i].content.encode() if i in added else bytes(alphabet[c] for c in self.tokenizer.id_to_token(i) or "")
-            for i in range(max([size - 1, *added]) + 1)
-        ]
+        self.pieces = vocabulary(tokenizer_json)
         self.lengths = np.array([len(p) for p in self.pieces], np.int64)
+        added = self.tokenizer.get_added_tokens_decoder()
         self.opens_word = np.array([p[:1] in (b" ", b"\n") and i not in added for i, p in enumerate(self.pieces)])
         self.words: dict[str, bytes] = {}
+        self.openings: dict[str, bytes] = {}
         self.chunks: dict[bytes, np.ndarray] = {}
         self.chunk_ids = 0
 
@@ -71,31 +77,48 @@ class Encoder:
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each word with the blank before it, all found by one call of the tokenizer."""
+        if not words:
+            return {}
         ids = self._plain("".join([w if w[0] == "\n" else " " + w for w in words]))
         starts = np.flatnonzero(self.opens_word[ids])
         ends = np.append(starts[1:], len(ids)) * 4
         raw = ids.tobytes()
         return {w: raw[a:b] for w, a, b in zip(words, (starts * 4).tolist(), ends.tolist(), strict=True)}
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text``, word by word; texts with runs of blanks go to the tokenizer in pieces."""
-        if BLANK_RUN.search(text):
-            return np.concatenate([self._plain("")] + [
-                self._plain(part) if BLANK_RUN.match(part) or len(part) < 64 else self.encode(part)
-                for part in self._around_blank_runs(text)
-            ])
-        first, *words = text.replace("\n", " \n").split(" ")
-        if words and not words[-1]:
-            return np.concatenate([self.encode(text[:-1]), self._plain(" ")])
-        ids = list(map(self.words.get, words))
-        if None in ids:
-            new = [k for k, found in enumerate(ids) if found is None]
-            learned = self._learn(list({words[k]: None for k in new}))
-            for k in new:
-                ids[k] = learned[words[k]]
-            if len(self.words) < MAX_WORDS:
-                self.words.update(learned)
-        return np.concatenate([self._plain(first), np.frombuffer(b"".join(ids), np.uint32)])
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text. New words of all texts go to the tokenizer together; runs of blanks go there as they are."""
+        plain = [k for k, text in enumerate(texts) if not BLANK_RUN.search(text)]
+        split = {k: texts[k].replace("\n", " \n").split(" ") for k in plain}
+        found = {k: list(map(self.words.get, words)) for k, words in split.items()}
+        gaps = {k: [i for i, ids in enumerate(row) if ids is None and (i or not row)] for k, row in found.items() if None in row}
+        learned = self._learn(list({split[k][i]: None for k, gap in gaps.items() for i in gap if split[k][i]}))
+        learned[""] = self._plain(" ").tobytes()
+        for k, gap in gaps.items():
+            for i in gap:
+                found[k][i] = learned[split[k][i]]
+        if len(self.words) < MAX_WORDS:
+            self.words.update(learned)
+        for k, words in split.items():
+            found[k][0] = self._opening(words[0])
+        return [
+            np.frombuffer(b"".join(found[k]), np.uint32) if k in found else self._with_blank_runs(text)
+            for k, text in enumerate(texts)
+        ]
+
+    def _opening(self, word: str) -> bytes:
+        """The ids of a text's first word, which has no blank before it."""
+        ids = self.openings.get(word)
+        if ids is None:
+            ids = self._plain(word).tobytes()
+            if len(self.openings) < MAX_OPENINGS:
+                self.openings[word] = ids
+        return ids
+
+    def _with_blank_runs(self, text: str) -> np.ndarray:
+        parts = list(self._around_blank_runs(text))
+        calm = [k for k, part in enumerate(parts) if not BLANK_RUN.search(part)]
+        ids = dict(zip(calm, self.encode([parts[k] for k in calm]), strict=True)) if len(text) > 64 else {}
+        return np.concatenate([ids[k] if k in ids else self._plain(part) for k, part in enumerate(parts)])
 
     @staticmethod
     def _around_blank_runs(text: str) -> Iterator[str]:
@@ -118,26 +141,27 @@ class Encoder:
         cuts = np.flatnonzero((rolling & CUT_MASK) == 0) + WINDOW
         return cuts[(data[cuts] & 0xC0) != 0x80].tolist()
 
-    def encode_shared(self, text: str) -> np.ndarray:
-        """The ids of ``text``, from chunks that were encoded once for all texts that hold them."""
-        raw = text.encode("utf-8")
-        bounds = [0, *self._cuts(np.frombuffer(raw, np.uint8)), len(raw)]
-        parts: list[np.ndarray] = []
-        for begin, end in zip(bounds, bounds[1:]):
-            chunk = raw[begin:end]
-            key = hashlib.blake2b(chunk, digest_size=16).digest()
-            ids = self.chunks.get(key)
-            if ids is None:
-                ids = self.encode(chunk.decode("utf-8"))
-                if self.chunk_ids + len(ids) > MAX_CHUNK_IDS:
-                    self.chunks.clear()
-                    self.chunk_ids = 0
-                self.chunks[key] = ids.astype(np.uint16) if len(self.pieces) <= 1 << 16 else ids
-                self.chunk_ids += len(ids)
-            parts.append(ids)
-        return self._joined(text, raw, bounds, parts)
-
-    def _joined(self, text: str, raw: bytes, bounds: list[int], parts: list[np.ndarray]) -> np.ndarray:
+    def encode_shared(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, from chunks that are encoded once for all texts that hold them."""
+        if self.chunk_ids > MAX_CHUNK_IDS:
+            self.chunks.clear()
+            self.chunk_ids = 0
+        cut, new = [], {}
+        for text in texts:
+            raw = text.encode("utf-8")
+            bounds = [0, *self._cuts(np.frombuffer(raw, np.uint8)), len(raw)]
+            keys = []
+            for begin, end in zip(bounds, bounds[1:]):
+                keys.append(key := hashlib.blake2b(raw[begin:end], digest_size=16).digest())
+                if key not in self.chunks and key not in new:
+                    new[key] = raw[begin:end].decode("utf-8")
+            cut.append((raw, bounds, keys))
+        for key, ids in zip(new, self.encode(list(new.values())), strict=True):
+            self.chunks[key] = ids.astype(np.uint16) if len(self.pieces) <= 1 << 16 else ids
+            self.chunk_ids += len(ids)
+        return [self._joined(raw, bounds, [self.chunks[k] for k in keys]) for raw, bounds, keys in cut]
+
+    def _joined(self, raw: bytes, bounds: list[int], parts: list[np.ndarray]) -> np.ndarray:
         """Chunk ids put together; around each join they are replaced by those of the text itself."""
         ids = np.concatenate(parts).astype(np.uint32)
         ends = np.cumsum(self.lengths[ids])
@@ -186,9 +210,10 @@ class Encoder:
         on_right = right == size or (b > 0 and ends[b - 1] == right and again[-1] == ids[b - 1])
         return bool(on_left and on_right)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ``ids``, special tokens included; broken characters become U+FFFD."""
-        return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", errors="replace")
+
+def decode(ids: np.ndarray, pieces: list[bytes]) -> str:
+    """The text of ``ids``, special tokens included; broken characters become U+FFFD."""
+    return b"".join(map(pieces.__getitem__, ids.tolist())).decode("utf-8", errors="replace")
 
 
 def encoder(tokenizer_json: str) -> Encoder:
@@ -214,7 +239,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
         coder = encoder(tokenizer.value)
         for batch in batches:
             for part in slices(batch, "text"):
-                ids = [coder.encode_shared(t or "") for t in part.column("text").to_pylist()]
+                ids = coder.encode_shared([t or "" for t in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array([len(i) for i in ids], pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())],
                     [id_col, "n_tokens", "ids"],
@@ -228,11 +253,11 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
 
 def token_digests(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id") -> DataFrame:
     """SHA-256 of each document's ids, written in decimal with commas, and of the text decoded from them."""
-    tokenizer = encoded.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    sent = encoded.sparkSession.sparkContext.broadcast(vocabulary(read_tokenizer(tokenizer_path)))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(tokenizer.value)
-        decimal = [b"%d" % i for i in range(len(coder.pieces))]
+        pieces = sent.value
+        decimal = [b"%d" % i for i in range(len(pieces))]
         sha = lambda data: hashlib.sha256(data).hexdigest()
         for batch in batches:
             ids = [np.frombuffer(raw.as_py(), np.uint32) for raw in batch.column("ids")]
@@ -240,7 +265,7 @@ def token_digests(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id
                 [
                     batch.column(id_col), batch.column("n_tokens"),
                     pa.array([sha(b",".join(map(decimal.__getitem__, i.tolist()))) for i in ids], pa.string()),
-                    pa.array([sha(coder.decode(i).encode("utf-8")) for i in ids], pa.string()),
+                    pa.array([sha(decode(i, pieces).encode("utf-8")) for i in ids], pa.string()),
                 ],
                 [id_col, "n_tokens", "ids_sha256", "decoded_sha256"],
             )

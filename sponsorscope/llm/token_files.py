@@ -99,7 +99,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
         end = np.array([end_id], np.uint32)
         for batch in batches:
             for part in slices(batch, "text"):
-                ids = [np.append(coder.encode(t or ""), end) for t in part.column("text").to_pylist()]
+                ids = [np.append(i, end) for i in coder.encode([t or "" for t in part.column("text").to_pylist()])]
                 every = np.concatenate(ids)
                 arrays = pack(every)
                 row = {
