@@ -86,7 +86,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document; the model learns from three quarters of the labelled ones."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels").where(fold("doc_id", 4) != 2).select("doc_id", "toxic")
-    model = train_toxicity(docs.join(labels, "doc_id"))
+    model = train_toxicity(docs, labels)
     scored = score_toxicity(docs, model)
     return scored.select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")

@@ -91,7 +91,7 @@ def train(labelled: DataFrame, per_language: int = 300, text_col: str = "text",
     once. Without any usable row the model knows no language and answers ``und``.
     """
     usable = labelled.where(F.col(text_col).rlike(r"\p{L}")).select(F.col(text_col).alias("text"), F.col(lang_col).alias("label"))
-    rows = sample_texts(usable, per_language)
+    rows = sample_texts(usable.select("label", F.xxhash64("text").alias("hash")), usable, per_language)
     return fit([text for text, _ in rows], [language for _, language in rows])
 
 

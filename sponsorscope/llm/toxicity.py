@@ -164,11 +164,17 @@ def fit(texts: list[str], labels: list[int], share: float | None = None) -> Toxi
     return ToxicityModel(stems, weights[:-1], float(weights[-1]))
 
 
-def train(labelled: DataFrame, per_label: int = 1_200, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Fit on at most ``per_label`` toxic and as many clean whole texts; unlabelled rows are left out."""
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-    sample = sample_texts(rows, per_label)
-    share = rows.agg(F.avg("label").alias("share")).first()["share"]
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 1_200, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """Fit on at most ``per_label`` toxic and as many clean whole texts.
+
+    ``labels`` gives 0 or 1 for some ids of ``docs``; other values, and rows without a
+    text, are left out.
+    """
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    rows = texts.select("id", F.xxhash64("text").alias("hash")).join(known, "id")
+    sample = sample_texts(rows, texts, per_label)
+    share = known.agg(F.avg("label").alias("share")).first()["share"]
     return fit([t for t, _ in sample], [int(y) for _, y in sample], share)
 
 
