@@ -33,6 +33,7 @@ from sponsorscope.llm.words import slices
 MAX_WORDS = 700_000
 MAX_OPENINGS = 50_000
 MAX_CHUNK_IDS = 20_000_000
+GROUP_CHARS = 5_000
 WINDOW = 8
 CUT_MASK = np.uint32(0x3FF)
 BLANK_RUN = re.compile(r"\s\s")
@@ -86,7 +87,19 @@ class Encoder:
         return {w: raw[a:b] for w, a, b in zip(words, (starts * 4).tolist(), ends.tolist(), strict=True)}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text. New words of all texts go to the tokenizer together; runs of blanks go there as they are."""
+        """The ids of each text, a few texts at a time, so that their words stay in the processor's cache."""
+        out, start = [], 0
+        while start < len(texts):
+            stop, size = start + 1, len(texts[start])
+            while stop < len(texts) and size + len(texts[stop]) <= GROUP_CHARS:
+                size += len(texts[stop])
+                stop += 1
+            out += self._encode_group(texts[start:stop])
+            start = stop
+        return out
+
+    def _encode_group(self, texts: list[str]) -> list[np.ndarray]:
+        """New words of all texts go to the tokenizer together; runs of blanks go there as they are."""
         plain = [k for k, text in enumerate(texts) if not BLANK_RUN.search(text)]
         split = {k: texts[k].replace("\n", " \n").split(" ") for k in plain}
         found = {k: list(map(self.words.get, words)) for k, words in split.items()}
