@@ -30,9 +30,9 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from sponsorscope.llm.shared import worker_state
 from sponsorscope.llm.words import slices
 
-MAX_WORDS = 700_000
+MAX_WORDS = 400_000
 MAX_OPENINGS = 50_000
-MAX_CHUNK_IDS = 20_000_000
+MAX_CHUNK_IDS = 8_000_000
 GROUP_CHARS = 5_000
 WINDOW = 8
 CUT_MASK = np.uint32(0x3FF)
