@@ -173,8 +173,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of one to four words is one shingle; a null text or one without words has none
     and is linked with nothing. ``component_id`` is the smallest id that links lead
     to, and ``kept`` marks the document that has it. Rows that share an id count as
-    one document. A row with a null id belongs to the documents with an equal
-    shingle set, and is kept if there are none.
+    one document. A row with a null id is linked with nothing and kept.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = stored(signatures(source), "signatures")
@@ -218,7 +217,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component = F.coalesce("component", "rep")
     return (
         signed.select("id", "n_shingles", "digest").join(copies, "digest", "left")
-        .withColumn("rep", F.coalesce("rep", "id"))
+        .withColumn("rep", F.when(F.col("id").isNotNull(), F.coalesce("rep", "id")))
         .join(groups.withColumnRenamed("id", "rep"), "rep", "left")
         .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
     )
