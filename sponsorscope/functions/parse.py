@@ -20,7 +20,7 @@ PAY_UNIT_FACTORS: tuple[tuple[tuple[str, ...], float], ...] = (
     (("MONTH", "MO", "MONTHLY", "M"), 12.0),
 )
 
-_PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -67,13 +67,13 @@ def wage_level_digit(level: Column | str) -> Column:
 def parse_count(text: Column | str) -> Column:
     """Whole count from text with thousands commas; blank or unreadable gives null."""
     t = strip_ws(F.regexp_replace(_col(text), ",", ""))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def parse_suppressed(text: Column | str) -> Column:
     """Number from a statistics cell; suppressed ('*'), top-coded ('#') or blank gives null."""
     t = strip_ws(F.regexp_replace(_col(text), r"[,*]", ""))
-    return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), t.try_cast("double"))
+    return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), t.try_cast("double"))
 
 
 def first_year(text: Column | str) -> Column:
@@ -95,8 +95,8 @@ def parse_decision_timestamp(text: Column | str) -> Column:
     including two-digit years, gives null.
     """
     t = _col(text)
-    iso = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?))?$"
-    us = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+    iso = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?))?\z"
+    us = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
     def part(pattern: str, idx: int, kind: str = "int") -> Column:
         return F.regexp_extract(t, pattern, idx).try_cast(kind)
@@ -142,10 +142,10 @@ def parse_date_any(text: Column | str) -> Column:
     'March 4, 2025', 'Mar 4, 2025'. Surrounding white space is ignored.
     """
     t = strip_ws(_col(text))
-    iso = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-    us4 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-    us2 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
-    named = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
+    iso = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+    us4 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+    us2 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
+    named = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})\z"
 
     def part(pattern: str, idx: int) -> Column:
         return F.regexp_extract(t, pattern, idx).try_cast("int")

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Legal-form words removed anywhere in an employer name, as whole words, each
-# optionally followed by a dot: INCORPORATED, INC, LLC, L.L.C, CORP(ORATION),
-# CO(MPANY), LTD, LLP, L.L.P, LP, PLLC, PC, P.C, GROUP, HOLDINGS, USA,
-# US / U.S / U.S.A, NORTH AMERICA, NA, DBA, DOING BUSINESS AS.
-LEGAL_FORM_PATTERN = (
-    r"(?U)\b(?:INCORPORATED|INC\.?|LLC\.?|L\.L\.C\.?|CORP(?:ORATION)?\.?|CO(?:MPANY)?\.?"
-    r"|LTD\.?|LLP\.?|L\.L\.P\.?|LP\.?|PLLC|PC|P\.C\.?|GROUP|HOLDINGS|USA|U\.?S\.?A?\.?"
-    r"|NORTH AMERICA|NA|DBA|DOING BUSINESS AS)\b"
+# Legal forms and generic words that do not tell employers apart.
+LEGAL_FORMS = (
+    "CO", "COMPANY", "CORP", "CORPORATION", "DBA", "DOING BUSINESS AS", "GROUP", "HOLDINGS", "INC", "INCORPORATED",
+    "L.L.C", "L.L.P", "LLC", "LLP", "LP", "LTD", "NA", "NORTH AMERICA", "P.C", "PC", "PLLC",
 )
+_UNITED_STATES = r"U\.?S\.?A?"
+
+
+def legal_form_pattern() -> str:
+    """Any legal form, or the United States in any spelling, as a whole word with an optional dot behind it."""
+    words = [re.escape(w) for w in sorted(LEGAL_FORMS, key=len, reverse=True)]
+    return rf"(?U)(?<!\w)(?:{'|'.join([_UNITED_STATES, *words])})(?!\w)\.?"
+
 
 # State spellings that the place crosswalk knows under another key.
 STATE_ALIASES: tuple[tuple[str, str], ...] = (
@@ -42,7 +48,7 @@ def normalize_employer(name: Column | str) -> Column:
     c = F.col(name) if isinstance(name, str) else name
     s = F.upper(c)
     s = F.replace(s, F.lit("&"), F.lit(" AND "))
-    s = F.regexp_replace(s, LEGAL_FORM_PATTERN, " ")
+    s = F.regexp_replace(s, legal_form_pattern(), " ")
     return F.coalesce(_squash(s), F.lit(""))
 
 

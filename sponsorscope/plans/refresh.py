@@ -9,10 +9,12 @@ Layout under the warehouse folder of a source folder::
     marts/mart_scored        the scored mart, replaced whole
     views/<name>/{parquet,csv}
     state/stages             completed stages of each run, for resuming
+    state/failures           sources that failed to stage, with the error
 
 The scored mart is written once and every view and report reads it back, so
 the enrichment and scoring plan runs once per refresh. A source that fails to
-stage is reported in the run log and left out; the other stages go on.
+stage is listed in ``state/failures``; its table of the last refresh is used, or
+an empty one if there is none, and the other stages go on.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from sponsorscope.functions.text import normalize_employer
 from sponsorscope.operators import quality
 from sponsorscope.plans import reports, shortlists, views
 from sponsorscope.plans.pipeline import Pipeline
-from sponsorscope.plans.warehouse import append_new, read_or_empty, table_exists, warehouse_for, write_table
+from sponsorscope.plans.warehouse import append_new, read_or_empty, table_complete, table_exists, warehouse_for, write_table
 from sponsorscope.sources import api, layoffs, manifest as MF
 
 log = logging.getLogger(__name__)
@@ -80,6 +82,12 @@ STAGE_STATE = StructType(
 )
 
 
+FAILURES = StructType([StructField("run_key", StringType()), StructField("stage", StringType()), StructField("error", StringType())])
+
+# The last table that a stage writes, where it writes several.
+LAST_TABLE = {"filings": "filings_quarantine", "bls_series": "bls_rejected"}
+
+
 class Refresh:
     """One refresh of a source folder into its warehouse folder."""
 
@@ -104,20 +112,31 @@ class Refresh:
         row = self.spark.createDataFrame([(self.run_key, stage, seq)], STAGE_STATE)
         append_new(self.spark, row, self.path("state", "stages"), ["run_key", "stage"])
 
-    def run_stages(self, stages: list[tuple[str, callable]]) -> None:
-        done = self.completed()
+    def run_stages(self, stages: list[tuple[str, callable]], resume: bool = True) -> None:
+        """Run stages in order; with ``resume``, leading ones that an earlier attempt completed are skipped.
+
+        Once a stage runs, all that build on it run again. While a source fails,
+        nothing that builds on the sources counts as complete.
+        """
+        done = self.completed() if resume else set()
+        changed = False
         for seq, (name, action) in enumerate(stages):
-            if name in done:
+            source = name.startswith("stage:")
+            if name in done and (source or not changed):
                 continue
+            changed = True
             try:
                 action()
             except Exception as exc:  # a failing source is reported; the others go on
-                if not name.startswith("stage:"):
+                if not source:
                     raise
                 log.warning("stage %s failed: %s", name, exc)
-                self.failed.append((name, str(exc)[:500]))
+                self.failed.append((name, str(exc)))
+                row = self.spark.createDataFrame([(self.run_key, name, str(exc))], FAILURES)
+                row.write.mode("append").parquet(self.path("state", "failures"))
                 continue
-            self.mark(name, seq)
+            if resume and (source or not self.failed):
+                self.mark(name, seq)
 
     # --- stages -----------------------------------------------------------
     def stage_sources(self, filing_years: list[int] | None = None, petition_years: list[int] | None = None,
@@ -132,11 +151,14 @@ class Refresh:
             staged = ST.stage_filings(p.src.lca_filings, skip_files=broken)
             if filing_years is not None:
                 staged = staged.filter(F.col("fiscal_year").isin(*filing_years))
-            write_table(staged, self.path("staging", "filings"), ["fiscal_year"])
+            whole = filing_years is None
+            write_table(staged, self.path("staging", "filings"), ["fiscal_year"], whole)
             keyed = self.staged("filings").withColumn("employer_norm", normalize_employer("employer_name"))
+            if not whole:
+                keyed = keyed.filter(F.col("fiscal_year").isin(*filing_years))
             usable, quarantined = quality.split_quarantine(keyed)
-            write_table(usable, self.path("staging", "filings_usable"), ["fiscal_year"])
-            write_table(quarantined, self.path("staging", "filings_quarantine"), ["fiscal_year"])
+            write_table(usable, self.path("staging", "filings_usable"), ["fiscal_year"], whole)
+            write_table(quarantined, self.path("staging", "filings_quarantine"), ["fiscal_year"], whole)
 
         def petitions():
             broken = [r[0] for r in MF.petition_files_missing_columns(p.src.file_manifest).select("file_name").distinct().collect()]
@@ -148,7 +170,7 @@ class Refresh:
             staged = ST.stage_petitions(raw)
             if petition_years is not None:
                 staged = staged.filter(F.col("fiscal_year").isin(*petition_years))
-            write_table(staged, self.path("staging", "petitions"), ["fiscal_year"])
+            write_table(staged, self.path("staging", "petitions"), ["fiscal_year"], whole=petition_years is None)
 
         table_stages = {
             "filings": filings,
@@ -167,8 +189,25 @@ class Refresh:
         }
         return [(f"stage:{k}", v) for k, v in table_stages.items() if only is None or k in only]
 
+    def has_staged(self, source: str) -> bool:
+        """Whether a source has been staged to the end before."""
+        return table_complete(self.spark, self.path("staging", LAST_TABLE.get(source, source)))
+
     def staged(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path("staging", name))
+        """A staged table; a source that never could be staged reads as an empty one of its layout."""
+        path = self.path("staging", name)
+        if table_exists(self.spark, path):
+            return self.spark.read.parquet(path)
+        without_sources = Pipeline(self.spark, self.path("no_sources"), self.settings)
+        empty = {
+            "petitions": lambda: without_sources.staged_petitions,
+            "market_wages": lambda: without_sources.staged_market_wages,
+            "institutions": lambda: without_sources.staged_institutions,
+            "nonprofits": lambda: without_sources.nonprofits,
+        }
+        if name not in empty:
+            raise FileNotFoundError(f"{name} has never been staged: {path}")
+        return self.spark.createDataFrame([], empty[name]().schema)
 
     def downstream_stages(self) -> list[tuple[str, callable]]:
         spark, p, s = self.spark, self.p, self.settings
@@ -231,15 +270,7 @@ def quarterly_refresh(spark: SparkSession, source_dir: str, settings: Settings =
     every table as it was.
     """
     run = Refresh(spark, source_dir, settings, run_key="full")
-    # A full refresh recomputes everything: stage bookkeeping only serves the incremental runs.
-    for name, action in run.stage_sources() + run.downstream_stages():
-        try:
-            action()
-        except Exception as exc:
-            if not name.startswith("stage:"):
-                raise
-            log.warning("stage %s failed: %s", name, exc)
-            run.failed.append((name, str(exc)[:500]))
+    run.run_stages(run.stage_sources() + run.downstream_stages(), resume=False)
     return run.top_targets()
 
 
@@ -267,27 +298,25 @@ def incremental_refresh(spark: SparkSession, source_dir: str, settings: Settings
     """Restage only the units changed since the previous ingest run, then rebuild downstream.
 
     The run is keyed by the latest run id of the manifest; completed stages are
-    recorded, so a restarted run resumes after the last completed one. When
-    nothing has been staged yet, every source is staged first.
+    recorded, so a restarted run resumes after the last completed one. A source
+    that has never been staged to the end is staged whole.
     """
     p = Pipeline(spark, source_dir, settings)
     units = restaging_units(p.src.file_manifest)
     unit_rows = units.collect()  # one row per changed file group: a handful per run
     latest_run = p.src.file_manifest.agg(F.max("run_id")).collect()[0][0]
     run = Refresh(spark, source_dir, settings, run_key=f"run-{latest_run}")
-    have_staging = table_exists(spark, run.path("staging", "filings"))
-    if not have_staging:
-        stages = run.stage_sources()
-    else:
-        filing_years = sorted({r["fiscal_year"] for r in unit_rows if r["source"] == "lca" and r["fiscal_year"] is not None})
-        petition_years = sorted({r["fiscal_year"] for r in unit_rows if r["source"] == "petitions" and r["fiscal_year"] is not None})
-        whole = {WHOLE_SOURCES[r["source"]] for r in unit_rows if r["source"] in WHOLE_SOURCES}
-        stages = []
-        if filing_years:
-            stages += run.stage_sources(filing_years=filing_years, only={"filings"})
-        if petition_years:
-            stages += run.stage_sources(petition_years=petition_years, only={"petitions"})
-        if whole:
-            stages += run.stage_sources(only=whole)
+    years = {
+        staged: sorted({r["fiscal_year"] for r in unit_rows if r["source"] == source and r["fiscal_year"] is not None})
+        for source, staged in YEARLY_SOURCES.items()
+    }
+    whole = {WHOLE_SOURCES[r["source"]] for r in unit_rows if r["source"] in WHOLE_SOURCES}
+    stages = []
+    for name, action in run.stage_sources():
+        source = name.removeprefix("stage:")
+        if not run.has_staged(source) or source in whole:
+            stages.append((name, action))
+        elif years.get(source):
+            stages += run.stage_sources(filing_years=years["filings"], petition_years=years["petitions"], only={source})
     run.run_stages(stages + run.downstream_stages())
     return units

@@ -1,8 +1,8 @@
 """Where persisted tables live and how they are written.
 
 The warehouse folder is taken from the session: ``sponsorscope.warehouse.dir``
-if set, else the cluster's shared ``spark.checkpoint.dir``, else
-``spark.sql.warehouse.dir``. Each source folder gets its own subfolder, so two
+if set, else ``spark.sql.warehouse.dir``; never from the checkpoint folder,
+which clusters clear. Each source folder gets its own subfolder, so two
 refreshes of different inputs never share tables.
 """
 
@@ -20,9 +20,6 @@ def warehouse_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint.rstrip("/") + "/sponsorscope"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/sponsorscope"
 
 
@@ -32,11 +29,13 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> str:
     return f"{warehouse_root(spark)}/{tag}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a table; with ``partition_by`` only the partitions present in ``df`` are replaced."""
-    writer = df.write.mode("overwrite").format("parquet")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, whole: bool = False) -> None:
+    """Replace a table; with ``partition_by``, unless ``whole``, only the partitions present in ``df`` are replaced."""
+    writer = df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "static")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by)
+        if not whole:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)
 
 
@@ -47,6 +46,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def table_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last write of a table ran to its end."""
+    return table_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if table_exists(spark, path):
         return spark.read.schema(schema).parquet(path)

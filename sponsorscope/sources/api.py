@@ -93,7 +93,7 @@ NONPROFIT_SCHEMA = StructType(
 
 def _whole_number(text):
     t = strip_ws(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.regexp_extract(t, r"^([+-]?[0-9]+)", 1).try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+(\.0*)?\z"), F.regexp_extract(t, r"^([+-]?[0-9]+)", 1).try_cast("bigint"))
 
 
 def nonprofit_lookups(responses: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def series_observations(responses: DataFrame) -> DataFrame:
         "series_id",
         _whole_number(F.col("d.year")).cast("int").alias("year"),
         F.col("d.period").alias("period"),
-        F.when(value.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), value.try_cast("double")).alias("value"),
+        F.when(value.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), value.try_cast("double")).alias("value"),
         "fetched_at",
     )
 

@@ -1,17 +1,15 @@
 """Continuous staging of filing workbooks as they land.
 
-Landed workbooks arrive as Parquet files in a landing folder, one workbook per
-file. A file stream reads them one file per micro-batch, and each batch:
-
-* works out, per fiscal year, the newest workbook it carries;
-* compares it with the release already staged for that year (an append-only
-  release log next to the staged table);
-* if it is at least as new, replaces that year's partition of the staged
-  table with the workbook's certified, typed rows, then records the release.
-
-A replayed batch rewrites the same partition with the same rows, and the
-stream's checkpoint records which files were consumed, so a restart neither
-loses nor repeats a workbook. An older release arriving late is ignored.
+Landed workbooks arrive as Parquet files in a landing folder, each in one part
+file or many, over one micro-batch or several. Each batch appends the certified,
+typed rows of its files to the staged table, in a partition per fiscal year,
+workbook and batch, and notes in a release log which workbooks it saw.
+
+A reader gets, for each fiscal year, all rows of the newest workbook in the log.
+So a later release withdraws the earlier one, even if it holds no certified row,
+and an older one arriving late changes nothing. A replayed batch rewrites its
+own partitions with the same rows, and the stream's checkpoint records which
+files were consumed, so a restart neither loses nor repeats a row.
 """
 
 from __future__ import annotations
@@ -55,40 +53,18 @@ def current_releases(spark: SparkSession, log_path: str) -> DataFrame:
 
 def stage_batch(batch: DataFrame, batch_id: int, staged_path: str, log_path: str) -> None:
     """Stage one micro-batch of landed rows (see the module docstring)."""
-    spark = batch.sparkSession
-    workbooks = batch.groupBy("fiscal_year", "source_file").agg(F.max("landed_at").alias("landed_at"))
-    newest = workbooks.groupBy("fiscal_year").agg(F.max(F.struct("landed_at", "source_file")).alias("b")).select(
-        "fiscal_year", "b.source_file", "b.landed_at"
-    )
-    current = current_releases(spark, log_path).select(
-        "fiscal_year", F.col("source_file").alias("cur_file"), F.col("landed_at").alias("cur_landed")
-    )
-    # One row per fiscal year in the batch: a handful, read on the driver to decide the writes.
-    decisions = (
-        newest.join(current, "fiscal_year", "left")
-        .filter(
-            F.col("cur_landed").isNull()
-            | (F.struct("landed_at", "source_file") >= F.struct("cur_landed", "cur_file"))
-        )
-        .collect()
-    )
-    if not decisions:
-        return
-    accepted = [(r["fiscal_year"], r["source_file"]) for r in decisions]
-    cond = F.lit(False)
-    for year, name in accepted:
-        cond = cond | ((F.col("fiscal_year") == F.lit(year)) & (F.col("source_file") == F.lit(name)))
-    rows = stage_rows(batch.filter(cond))
     (
-        rows.write.mode("overwrite")
-        .partitionBy("fiscal_year")
+        stage_rows(batch)
+        .withColumns({"release": F.col("source_file"), "batch": F.lit(batch_id)})
+        .write.mode("overwrite")
+        .partitionBy("fiscal_year", "release", "batch")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(staged_path)
     )
-    log_rows = spark.createDataFrame(
-        [(r["fiscal_year"], r["source_file"], r["landed_at"], int(batch_id)) for r in decisions], RELEASE_LOG
+    workbooks = batch.groupBy(F.col("fiscal_year").cast("int").alias("fiscal_year"), "source_file").agg(
+        F.max("landed_at").alias("landed_at"), F.lit(batch_id).cast("long").alias("batch_id")
     )
-    log_rows.write.mode("append").parquet(log_path)
+    workbooks.write.mode("append").parquet(log_path)
 
 
 def start_filing_stream(
@@ -99,9 +75,9 @@ def start_filing_stream(
     schema: StructType,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start staging workbooks from ``landing_dir``; one landed file per micro-batch."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
-    log_path = staged_path.rstrip("/") + "_releases"
+    """Start staging workbooks from ``landing_dir``."""
+    stream = spark.readStream.schema(schema).parquet(landing_dir)
+    log_path = release_log(staged_path)
     writer = (
         stream.writeStream.foreachBatch(lambda df, bid: stage_batch(df, bid, staged_path, log_path))
         .option("checkpointLocation", checkpoint_path)
@@ -111,6 +87,11 @@ def start_filing_stream(
     return writer.start()
 
 
+def release_log(staged_path: str) -> str:
+    return staged_path.rstrip("/") + "_releases"
+
+
 def read_staged_stream(spark: SparkSession, staged_path: str) -> DataFrame:
-    """The staged table written by the stream, in the streamed column layout."""
-    return spark.read.parquet(staged_path).select(*STREAMED_COLUMNS)
+    """The rows of each year's newest workbook, in the streamed column layout."""
+    current = current_releases(spark, release_log(staged_path)).select("fiscal_year", "source_file")
+    return spark.read.parquet(staged_path).join(current, ["fiscal_year", "source_file"], "left_semi").select(*STREAMED_COLUMNS)

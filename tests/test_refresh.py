@@ -65,3 +65,40 @@ def test_refresh_stages_every_source(spark, sf0001):
                    "layoff_notices", "filings_usable", "filings_quarantine", "bls_rejected"):
         spark.read.parquet(run.path("staging", source)).count()
     assert spark.read.parquet(run.path("staging", "petitions")).count() == jobs.ingest_petitions(spark, sf0001).count()
+
+
+def test_stopped_refresh_resumes_to_the_same_state(spark, sf0001, tmp_path, monkeypatch):
+    import os
+
+    for name in os.listdir(sf0001):
+        os.symlink(os.path.join(sf0001, name), tmp_path / name)
+    source = str(tmp_path)
+
+    def stopped(*_args, **_kwargs):
+        raise KeyboardInterrupt  # made up: the run is killed at its third source
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh.Pipeline, "staged_market_wages", property(stopped))
+        try:
+            refresh.incremental_refresh(spark, source)
+        except KeyboardInterrupt:
+            pass
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh.ST, "stage_petitions", lambda raw: raw.select("no_such_column"))
+        run = refresh.Refresh(spark, source, run_key="broken")
+        run.run_stages(run.stage_sources(only={"petitions"}))
+    assert [f[0] for f in run.failed] == ["stage:petitions"]
+    assert spark.read.parquet(run.path("state", "failures")).count() == 1
+    refresh.incremental_refresh(spark, source)
+    assert _sorted(spark.read.parquet(run.path("marts", "mart_scored"))) == _sorted(jobs.score_mart(spark, sf0001))
+
+
+def test_vanished_years_leave_a_whole_table(spark, tmp_path):
+    from sponsorscope.plans.warehouse import write_table
+
+    path, rows = str(tmp_path / "t"), spark.range(4).selectExpr("id", "id % 2 year")
+    write_table(rows, path, ["year"])
+    write_table(rows.where("year = 0"), path, ["year"])
+    assert spark.read.parquet(path).count() == 4
+    write_table(rows.where("year = 0"), path, ["year"], whole=True)
+    assert spark.read.parquet(path).count() == 2
