@@ -120,8 +120,10 @@ def unshared_counts(table: DataFrame) -> DataFrame:
     return owners.where(F.col("id") == F.col("last")).groupBy("id").agg(F.count("*").alias("alone"))
 
 
-def pairs_by_rare_shingles(probes: DataFrame, table: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) that hold every text of ``table`` alike enough to one of the ``probes`` (``id``).
+def pairs_by_rare_shingles(probes: DataFrame, table: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) that hold every text of ``table`` alike enough to a probe of another component.
+
+    ``probes`` and ``groups`` give the ``component`` of an ``id``; a text outside ``groups`` is its own.
 
     Two sets with enough in common cannot differ in all of the rarest shingles of
     one of them. How many of those must be looked at depends on the size of the
@@ -130,13 +132,14 @@ def pairs_by_rare_shingles(probes: DataFrame, table: DataFrame) -> DataFrame:
     not looked at for partners of the same size.
     """
     frequency = table.groupBy("shingle").agg(F.count("*").alias("texts"))
-    own = table.join(probes.select("id"), "id").join(frequency, "shingle")
+    own = table.join(probes, "id").join(frequency, "shingle")
     rank = F.row_number().over(Window.partitionBy("id").orderBy("texts", "shingle"))
     reach = (100 + THRESHOLD) * (F.col("n_shingles") - F.col("rank") + 1) / THRESHOLD - F.col("n_shingles")
-    rare = own.withColumn("rank", rank).select(F.col("id").alias("probe"), "shingle", "n_shingles", reach.alias("largest")).where(
+    rare = own.withColumn("rank", rank).select(F.col("id").alias("probe"), F.col("component").alias("own"), "shingle", "n_shingles", reach.alias("largest")).where(
         100 * F.col("largest") >= THRESHOLD * F.col("n_shingles")
     ).drop("n_shingles")
-    met = rare.join(table, "shingle").where((F.col("n_shingles") <= F.col("largest")) & (F.col("id") != F.col("probe")))
+    others = table.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    met = rare.join(others, "shingle").where((F.col("n_shingles") <= F.col("largest")) & (F.col("component") != F.col("own")))
     return met.select(F.least("probe", "id").alias("a"), F.greatest("probe", "id").alias("b")).distinct()
 
 
@@ -207,9 +210,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     main = F.min_by("component", F.struct(1 - F.col("shared") / F.col("n_shingles"), "id")).alias("main")
     torn = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), main)
     outside = placed.join(torn.where(F.col("low") < F.col("high")), "bucket").where(F.col("component") != F.col("main"))
-    met = pairs_by_rare_shingles(stored(outside.select("id").distinct(), "outsiders"), table)
-    side = lambda name: placed.select(F.col("id").alias(name), F.col("component").alias(f"component_{name}")).distinct()
-    rest = met.join(side("a"), "a").join(side("b"), "b").where(F.col("component_a") != F.col("component_b")).select("a", "b")
+    probes = stored(outside.select("id", "component").distinct(), "outsiders")
+    rest = pairs_by_rare_shingles(probes, table, groups)
     more = stored(confirmed(rest, texts), "other_links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
