@@ -124,6 +124,8 @@ class Settings:
     windows: Windows = field(default_factory=Windows)
     rules: Rules = field(default_factory=Rules)
     profile: Profile = field(default_factory=Profile)
+    # Read occupation codes such as 15-1252.00 as 15-1252, so that they meet targets and market wages.
+    canonical_soc: bool = False
 
 
 DEFAULT = Settings()

@@ -19,7 +19,7 @@ from sponsorscope.config import Rules
 from sponsorscope.operators.cap_exempt import classify_cap_exempt
 from sponsorscope.operators.geo import attach_metros
 from sponsorscope.operators.resolve import alias_table, resolve_employers
-from sponsorscope.operators.skew import split_hot_join
+from sponsorscope.operators.skew import hot_keys, split_hot_join
 
 ENRICHED_COLUMNS = (
     "case_number", "employer_name", "employer_norm", "employer_group", "cbsa_code",
@@ -77,7 +77,9 @@ def enrich_filings(staged: DataFrame, enrichment: Enrichment) -> DataFrame:
     places = enrichment.metros.select(
         F.col("worksite_city").alias("_city"), F.col("worksite_state").alias("_state"), "cbsa_code"
     )
+    rows = staged.select(*[c for c in ENRICHED_COLUMNS if c in staged.columns])
+    hot_places = hot_keys(rows, ["worksite_city", "worksite_state"])
     # Null names and places are values of their own, so the joins are null-safe.
-    joined = split_hot_join(staged, names, ["employer_name"], ["_name"])
-    joined = split_hot_join(joined, places, ["worksite_city", "worksite_state"], ["_city", "_state"])
+    joined = split_hot_join(rows, names, ["employer_name"], ["_name"])
+    joined = split_hot_join(joined, places, ["worksite_city", "worksite_state"], ["_city", "_state"], hot_places)
     return joined.select(*ENRICHED_COLUMNS)

@@ -63,62 +63,20 @@ def mart_filings(enriched: DataFrame, windows: Windows) -> DataFrame:
     return rows.withColumn("window_label", regime_label(F.col("fiscal_year"), windows.post_regime_fy))
 
 
-def _aggregate_weighted(rows: DataFrame) -> DataFrame:
-    """Mart-grain aggregates of rows that carry a ``weight`` (the number of filings they stand for)."""
-    w = F.col("weight")
-    n = F.sum(w)
+def aggregate_filings(enriched: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """Filing count, exact median wage, level shares and descriptive maxima per mart grain."""
+    n = F.count("*")
     level = F.col("pw_wage_level_digit")
-    return rows.groupBy(*MART_KEY).agg(
+    return mart_filings(enriched, windows).groupBy(*MART_KEY).agg(
         F.coalesce(F.max("soc_title"), F.lit("Unknown")).alias("soc_title"),
         F.coalesce(F.max("naics_code"), F.lit("")).alias("naics_code"),
         F.coalesce(F.max("cap_exempt_subcategory"), F.lit("NONE")).alias("cap_exempt_subcategory"),
         F.coalesce(F.max("cap_exempt_confidence"), F.lit("HIGH")).alias("cap_exempt_confidence"),
-        n.cast("bigint").alias("lca_filings_window"),
+        n.alias("lca_filings_window"),
         # Exact median: the percentile buffer keeps one count per distinct wage.
-        F.percentile("wage_rate_annual", 0.5, w).alias("median_wage_filed"),
-        *[
-            (F.sum(F.when(level == F.lit(str(d)), w).otherwise(F.lit(0))) / n).alias(f"pct_level_{d}")
-            for d in (1, 2, 3, 4)
-        ],
-    )
-
-
-def aggregate_filings(enriched: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """Filing count, exact median wage, level shares and descriptive maxima per mart grain."""
-    return _aggregate_weighted(mart_filings(enriched, windows).withColumn("weight", F.lit(1).cast("bigint")))
-
-
-def filing_cells(staged: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """Staged filings in the window collapsed to (name, place, occupation, window, wage, level) cells.
-
-    Each cell carries its filing count. The descriptive columns (title and
-    industry) are part of the cell key, so the only aggregate is a count: a
-    hash aggregate with map-side combining folds a hot employer before
-    anything is shuffled or joined, and the maxima are taken later over cells.
-    """
-    rows = in_filing_window(staged, windows).filter(F.col("wage_rate_annual").isNotNull())
-    rows = rows.withColumn("window_label", regime_label(F.col("fiscal_year"), windows.post_regime_fy))
-    return rows.groupBy(
-        "employer_name", "worksite_city", "worksite_state", "soc_code", "window_label", "wage_rate_annual",
-        "pw_wage_level_digit", "soc_title", "naics_code",
-    ).agg(F.count(F.lit(1)).alias("weight"))
-
-
-def aggregate_filing_cells(cells: DataFrame, names: DataFrame, places: DataFrame) -> DataFrame:
-    """Mart-grain aggregates from filing cells joined to the name and place dimensions.
-
-    ``names``: ``employer_name, employer_norm, employer_group, cap_exempt_subcategory,
-    cap_exempt_confidence``; ``places``: ``worksite_city, worksite_state, cbsa_code``.
-    """
-    n = names.select(
-        F.col("employer_name").alias("_name"), "employer_norm", "employer_group", "cap_exempt_subcategory",
-        "cap_exempt_confidence",
-    )
-    p = places.select(F.col("worksite_city").alias("_city"), F.col("worksite_state").alias("_state"), "cbsa_code")
-    joined = cells.join(n, F.col("employer_name").eqNullSafe(F.col("_name")), "left").join(
-        p, F.col("worksite_city").eqNullSafe(F.col("_city")) & F.col("worksite_state").eqNullSafe(F.col("_state")), "left"
+        F.percentile("wage_rate_annual", 0.5).alias("median_wage_filed"),
+        *[(F.count_if(level == str(d)) / n).alias(f"pct_level_{d}") for d in (1, 2, 3, 4)],
     )
-    return _aggregate_weighted(joined.filter(F.col("employer_norm") != F.lit("")))
 
 
 def aggregate_petitions(staged_petitions: DataFrame, windows: Windows = Windows()) -> DataFrame:

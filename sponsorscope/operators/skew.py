@@ -1,83 +1,54 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A lookup join of a large fact table against a dimension with unique keys is
-salted for its hot keys only: a key holding at least
-``sponsorscope.hotKeyRows`` rows (default one million, about a shuffle
-partition's worth) is given ``ceil(rows / hotKeyRows)`` salts; each fact row of
-such a key takes one salt from a hash of the row, and the key's dimension row is
-repeated once per salt. Other keys keep salt 0. The join on (key, salt) then
-spreads a hot key over as many tasks as its size needs, reads the fact side
-once, and grows the dimension only by the salts of the hot keys (bounded by
-``MAX_HOT_KEYS`` and ``MAX_SALTS``). Hot keys are found in one job, a
-map-side-combined count of the key columns alone.
+salted for its hot keys only. A key with at least ``sponsorscope.hotKeyRows``
+rows (default one million, about a shuffle partition's worth) gets
+``ceil(rows / hotKeyRows)`` salts. Each fact row of such a key takes one salt
+from a hash of the row, and the key's dimension row is repeated once per salt,
+so a hot key spreads over as many tasks as its size needs. Other keys keep salt 0.
+
+The hot keys are a table of their own with at most ``rows / hotKeyRows`` entries
+and an exact size, by which Spark decides how to join it.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At most this many keys are treated as hot, each split at most this many ways.
-MAX_HOT_KEYS = 10_000
-MAX_SALTS = 4_096
 HOT_ROWS_CONF = "sponsorscope.hotKeyRows"
 DEFAULT_HOT_ROWS = 1_000_000
 
 
-def _hot_rows(big: DataFrame, hot_rows: int | None) -> int:
-    if hot_rows is None:
-        hot_rows = int(big.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
-    return max(int(hot_rows), 1)
+def hot_keys(big: DataFrame, keys: list[str], hot_rows: int | None = None) -> DataFrame:
+    """``keys`` and ``salts`` of every key with at least ``hot_rows`` rows, from one map-side-combined count."""
+    spark = big.sparkSession
+    threshold = max(int(hot_rows or spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS))), 1)
+    counts = big.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") >= threshold)
+    return spark.createDataFrame(counts.select(*keys, F.ceil(F.col("n") / threshold).alias("salts")).toArrow())
 
 
-def hot_key_counts(big: DataFrame, keys: list[str], hot_rows: int | None = None, max_hot: int = MAX_HOT_KEYS) -> list[tuple]:
-    """``(key values..., rows)`` for keys holding at least ``hot_rows`` rows, largest first."""
-    threshold = _hot_rows(big, hot_rows)
-    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    rows = counts.filter(F.col("_n") >= F.lit(threshold)).orderBy(F.col("_n").desc()).limit(max_hot).collect()
-    return [(*(r[k] for k in keys), r["_n"]) for r in rows]
+def _same(left: list[str], right: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(left, right, strict=True)])
 
 
-def hot_keys(big: DataFrame, keys: list[str], hot_rows: int | None = None, max_hot: int = MAX_HOT_KEYS) -> list[tuple]:
-    """Key values holding at least ``hot_rows`` rows (the largest first, at most ``max_hot``)."""
-    return [tuple(r[:-1]) for r in hot_key_counts(big, keys, hot_rows, max_hot)]
-
-
-def _salt_count(cols: list[Column], hot: list[tuple], hot_rows: int) -> Column:
-    """Number of salts of each row's key: from the hot list, else 1."""
-    out = F.lit(1)
-    for *values, n in reversed(hot):
-        match = reduce(lambda a, b: a & b, [c.eqNullSafe(F.lit(v)) for c, v in zip(cols, values)])
-        out = F.when(match, F.lit(min(MAX_SALTS, max(1, math.ceil(n / hot_rows))))).otherwise(out)
-    return out
-
-
-def split_hot_join(
-    big: DataFrame,
-    dim: DataFrame,
-    big_keys: list[str],
-    dim_keys: list[str],
-    hot: list[tuple] | None = None,
-    hot_rows: int | None = None,
-) -> DataFrame:
+def split_hot_join(big: DataFrame, dim: DataFrame, big_keys: list[str], dim_keys: list[str], hot: DataFrame | None = None) -> DataFrame:
     """``big`` left-joined to ``dim`` (unique, null-safe keys), with hot keys salted.
 
-    ``hot`` is a list of ``(key values..., rows)``; by default it is counted.
-    The result has every ``big`` column followed by the non-key ``dim`` columns.
+    ``hot`` is the result of ``hot_keys``, counted here by default. The result has
+    every ``big`` column followed by the non-key ``dim`` columns.
     """
-    threshold = _hot_rows(big, hot_rows)
-    hot = hot_key_counts(big, big_keys, threshold) if hot is None else hot
-    cond = reduce(lambda a, b: a & b, [F.col(b).eqNullSafe(F.col(d)) for b, d in zip(big_keys, dim_keys)])
-    extra = [c for c in dim.columns if c not in dim_keys]
-    out_cols = [*big.columns, *extra]
-    if not hot:
-        return big.join(dim, cond, "left").select(*out_cols)
-    big_salts = _salt_count([F.col(k) for k in big_keys], hot, threshold)
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), big_salts.cast("long")))
-    dim_salts = _salt_count([F.col(k) for k in dim_keys], hot, threshold)
-    salted_dim = dim.withColumn("_dsalt", F.explode(F.sequence(F.lit(0).cast("long"), (dim_salts - 1).cast("long"))))
-    joined = salted_big.join(salted_dim, cond & (F.col("_salt") == F.col("_dsalt")), "left")
-    return joined.select(*out_cols)
+    hot = hot_keys(big, big_keys) if hot is None else hot
+    columns = [*big.columns, *(c for c in dim.columns if c not in dim_keys)]
+    if hot.isEmpty():
+        return big.join(dim, _same(big_keys, dim_keys), "left").select(*columns)
+    hot_names = [f"_hot_{i}" for i in range(len(big_keys))]
+    hot = hot.toDF(*hot_names, "_salts")
+    salts = F.coalesce("_salts", F.lit(1).cast("long"))
+    salted = big.join(hot, _same(big_keys, hot_names), "left").withColumn("_salt", F.pmod(F.xxhash64(*big.columns), salts))
+    repeated = dim.join(hot, _same(dim_keys, hot_names), "left").select(
+        *dim.columns, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)).alias("_dim_salt")
+    )
+    return salted.join(repeated, _same(["_salt", *big_keys], ["_dim_salt", *dim_keys]), "left").select(*columns)

@@ -33,20 +33,14 @@ def current_workbooks(filings: DataFrame) -> DataFrame:
     return best.select("fiscal_year", F.col("best.source_file").alias("source_file"))
 
 
-# Upper bound on landed workbooks (one per fiscal year and release).
-MAX_WORKBOOKS = 10_000
-
-
 def current_workbook_list(filings: DataFrame) -> list[tuple[int, str]]:
     """The current (fiscal_year, source_file) pairs, read on the driver.
 
-    There is one row per landed workbook, so the list is small; as literals it
+    There is one row per fiscal year, so the list is small; as literals it
     becomes a filter that Spark pushes into the Parquet scan (and prunes
     fiscal-year partitions with) instead of a join repeated at every use.
     """
-    rows = current_workbooks(filings).limit(MAX_WORKBOOKS + 1).collect()
-    if len(rows) > MAX_WORKBOOKS:
-        raise ValueError(f"more than {MAX_WORKBOOKS} landed workbooks")
+    rows = current_workbooks(filings).collect()
     return sorted((r["fiscal_year"], r["source_file"]) for r in rows)
 
 
@@ -193,3 +187,8 @@ def distinct_employer_keys(filings: DataFrame) -> DataFrame:
     """Each distinct raw employer name with its normalised key."""
     names = filings.select("employer_name").distinct()
     return names.withColumn("employer_norm", normalize_employer("employer_name"))
+
+
+def with_canonical_soc(staged: DataFrame) -> DataFrame:
+    """Staged filings whose occupation codes have lost their detail suffix (15-1252.00 becomes 15-1252)."""
+    return staged.withColumn("soc_code", F.regexp_replace("soc_code", r"^([0-9]{2}-[0-9]{4})\.[0-9]+\z", "$1"))

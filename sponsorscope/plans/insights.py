@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sponsorscope.config import Profile, Rules, Windows
 from sponsorscope.functions.fuzzy import best_matches
-from sponsorscope.functions.lookups import bounded_values
+from sponsorscope.functions.parse import regime_label
 from sponsorscope.functions.text import normalize_city, normalize_employer
 from sponsorscope.operators.mart import MART_KEY, mart_filings
 from sponsorscope.operators.scoring import score_mart
@@ -131,16 +131,15 @@ def occupation_demand_growth(observations: DataFrame) -> DataFrame:
 def allow_deny_targets(scored: DataFrame, watchlists: DataFrame, profile: Profile = Profile()) -> DataFrame:
     """Flagship targets after the applicant's employer allow and deny lists."""
 
-    def entries(name: str) -> list[str]:
-        rows = watchlists.filter(F.col("list_name") == F.lit(name)).select(normalize_employer("entry").alias("k"))
-        return bounded_values(rows, "k")
+    def entries(name: str) -> DataFrame:
+        rows = watchlists.filter((F.col("list_name") == F.lit(name)) & F.col("entry").isNotNull())
+        return rows.select(normalize_employer("entry").alias("employer_norm")).distinct()
 
     allow, deny = entries("employer_allow"), entries("employer_deny")
     gated = scored.filter(gate_condition(profile)).withColumn("evidence_tier_rank", tier_rank(F.col("evidence_tier")))
-    if allow:
-        gated = gated.filter(F.col("employer_norm").isin(*allow))
-    if deny:
-        gated = gated.filter(~F.col("employer_norm").isin(*deny))
+    if not allow.isEmpty():
+        gated = gated.join(allow, "employer_norm", "left_semi")
+    gated = gated.join(deny, "employer_norm", "left_anti")
     ranked = rank_top(gated, top_targets_order(), profile.top_k)
     return ranked.select(
         F.col("rank").cast("int"), *MART_KEY, "personal_score", "evidence_tier_rank"
@@ -161,29 +160,11 @@ def approx_median_wages(enriched: DataFrame, windows: Windows = Windows(), accur
     )
 
 
-def approx_distinct_employers(
-    staged: DataFrame, names: DataFrame, places: DataFrame, post_regime_fy: int = 2025, lg_k: int = 14
-) -> DataFrame:
-    """Approximate distinct employer keys per metro and regime window (HLL sketches), all staged years.
-
-    Filings are first counted per (name, worksite, window) — a partial
-    aggregate that folds hot employers — and only those cells meet the name
-    and place dimensions.
-    """
-    from sponsorscope.functions.parse import regime_label
-
-    cells = (
-        staged.withColumn("window_label", regime_label(F.col("fiscal_year"), post_regime_fy))
-        .groupBy("employer_name", "worksite_city", "worksite_state", "window_label")
-        .agg(F.count(F.lit(1)).alias("weight"))
-    )
-    n = names.select(F.col("employer_name").alias("_name"), "employer_norm")
-    p = places.select(F.col("worksite_city").alias("_city"), F.col("worksite_state").alias("_state"), "cbsa_code")
-    joined = cells.join(n, F.col("employer_name").eqNullSafe(F.col("_name")), "left").join(
-        p, F.col("worksite_city").eqNullSafe(F.col("_city")) & F.col("worksite_state").eqNullSafe(F.col("_state")), "left"
-    )
-    return joined.filter(F.col("employer_norm") != F.lit("")).groupBy("cbsa_code", "window_label").agg(
-        F.sum("weight").cast("bigint").alias("filings"),
+def approx_distinct_employers(enriched: DataFrame, post_regime_fy: int = 2025, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct employer keys per metro and regime window (HLL sketches), all staged years."""
+    rows = enriched.filter(F.col("employer_norm") != F.lit(""))
+    return rows.groupBy("cbsa_code", regime_label(F.col("fiscal_year"), post_regime_fy).alias("window_label")).agg(
+        F.count("*").alias("filings"),
         F.hll_sketch_estimate(F.hll_sketch_agg("employer_norm", lg_k)).alias("employers_approx"),
     )
 
@@ -193,23 +174,11 @@ def approx_distinct_employers(
 LEVEL_BAND_COLUMNS = (("1", "oews_p10"), ("2", "oews_p25"), ("3", "oews_median_wage"), ("4", "oews_p75"))
 
 
-def wage_gap_within_level(cells: DataFrame, names: DataFrame, places: DataFrame, market_wages: DataFrame) -> DataFrame:
-    """Filed wages against the market wage of the same level band, per mart grain and level.
-
-    Built from filing cells (see ``operators.mart.filing_cells``): the median is
-    a frequency-weighted exact percentile over the cells of a grain and level.
-    """
-    n = names.select(F.col("employer_name").alias("_name"), "employer_norm", "employer_group")
-    p = places.select(F.col("worksite_city").alias("_city"), F.col("worksite_state").alias("_state"), "cbsa_code")
-    rows = (
-        cells.filter(F.col("pw_wage_level_digit").isin("1", "2", "3", "4"))
-        .join(n, F.col("employer_name").eqNullSafe(F.col("_name")), "left")
-        .join(p, F.col("worksite_city").eqNullSafe(F.col("_city")) & F.col("worksite_state").eqNullSafe(F.col("_state")), "left")
-        .filter(F.col("employer_norm") != F.lit(""))
-    )
+def wage_gap_within_level(enriched: DataFrame, market_wages: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """Filed wages against the market wage of the same level band, per mart grain and level."""
+    rows = mart_filings(enriched, windows).filter(F.col("pw_wage_level_digit").isin("1", "2", "3", "4"))
     per = rows.groupBy(*MART_KEY, F.col("pw_wage_level_digit").alias("wage_level")).agg(
-        F.sum("weight").cast("bigint").alias("filings"),
-        F.percentile("wage_rate_annual", 0.5, F.col("weight")).alias("median_wage_filed"),
+        F.count("*").alias("filings"), F.percentile("wage_rate_annual", 0.5).alias("median_wage_filed")
     )
     wages = market_wages.select("cbsa_code", "soc_code", *[c for _, c in LEVEL_BAND_COLUMNS])
     joined = per.join(wages, ["cbsa_code", "soc_code"], "left")

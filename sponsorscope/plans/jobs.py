@@ -7,6 +7,8 @@ folder as well (see ``sponsorscope.plans.refresh``).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -222,6 +224,16 @@ def metro_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.metro_heatmap(Pipeline(spark, source_dir).scored_mart)
 
 
+def metro_approvals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Filings and approvals per metro and target occupation, no approval counted twice."""
+    return views.metro_approvals(Pipeline(spark, source_dir).scored_mart)
+
+
+def canonical_top_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flagship with occupation codes read without their detail suffix, so that no target is missed."""
+    return views.personal_top_targets(Pipeline(spark, source_dir, replace(DEFAULT, canonical_soc=True)).scored_mart)
+
+
 def role_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.role_trends(Pipeline(spark, source_dir).scored_mart)
 
@@ -333,20 +345,13 @@ def approx_median_wages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_employers(spark: SparkSession, source_dir: str) -> DataFrame:
-    from sponsorscope.operators.enrich import name_dimension
-
     p = Pipeline(spark, source_dir)
-    return insights.approx_distinct_employers(
-        p.staged_filings, name_dimension(p.enrichment), p.enrichment.metros, p.settings.windows.post_regime_fy
-    )
+    return insights.approx_distinct_employers(p.enriched_filings, p.settings.windows.post_regime_fy)
 
 
 def wage_gap_within_level(spark: SparkSession, source_dir: str) -> DataFrame:
-    from sponsorscope.operators.enrich import name_dimension
-
     p = Pipeline(spark, source_dir)
-    cells = M.filing_cells(p.staged_filings, p.settings.windows)
-    return insights.wage_gap_within_level(cells, name_dimension(p.enrichment), p.enrichment.metros, p.staged_market_wages)
+    return insights.wage_gap_within_level(p.enriched_filings, p.staged_market_wages, p.settings.windows)
 
 
 def job_title_soc_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ class Pipeline:
     # --- staging -------------------------------------------------------
     @cached_property
     def staged_filings(self) -> DataFrame:
-        return ST.stage_filings(self.src.lca_filings)
+        staged = ST.stage_filings(self.src.lca_filings)
+        return ST.with_canonical_soc(staged) if self.settings.canonical_soc else staged
 
     @cached_property
     def staged_petitions(self) -> DataFrame:
@@ -71,9 +72,7 @@ class Pipeline:
     # --- mart ----------------------------------------------------------
     @cached_property
     def filing_aggregates(self) -> DataFrame:
-        # Aggregate before joining: filings fold into cells, cells meet the dimensions.
-        cells = M.filing_cells(self.staged_filings, self.settings.windows)
-        return M.aggregate_filing_cells(cells, E.name_dimension(self.enrichment), self.enrichment.metros)
+        return M.aggregate_filings(self.enriched_filings, self.settings.windows)
 
     @cached_property
     def petition_aggregates(self) -> DataFrame:

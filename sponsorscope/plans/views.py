@@ -148,6 +148,22 @@ def metro_heatmap(scored: DataFrame, profile: Profile = Profile()) -> DataFrame:
     )
 
 
+def metro_approvals(scored: DataFrame, profile: Profile = Profile()) -> DataFrame:
+    """The metro heatmap with each employer's approvals counted once per cell and window.
+
+    The mart repeats an employer's petition totals on each of its spellings, so the
+    heatmap's plain sum counts them once per spelling.
+    """
+    per_employer = scored.filter(_in_targets("soc_code", profile.target_socs)).groupBy(
+        "cbsa_code", "soc_code", "employer_norm", "window_label"
+    ).agg(F.sum("lca_filings_window").alias("filings"), F.max("uscis_initial_approvals_window").alias("approvals"))
+    return per_employer.groupBy("cbsa_code", "soc_code").agg(
+        _sum0("filings").alias("lca_total"),
+        _sum0("approvals").alias("initial_approvals_total"),
+        F.count_distinct("employer_norm").alias("employers"),
+    )
+
+
 def role_trends(scored: DataFrame) -> DataFrame:
     """Filings and approvals per occupation and regime window."""
     return scored.groupBy("soc_code", "soc_title", "window_label").agg(
