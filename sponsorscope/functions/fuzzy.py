@@ -12,8 +12,10 @@ with Python's unbounded integers as the bit vector.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,21 +37,23 @@ def sort_tokens(text: str) -> str:
     return " ".join(sorted(text.split()))
 
 
-def lcs_length(a: str, b: str) -> int:
-    """Length of the longest common subsequence of two strings."""
-    if not a or not b:
-        return 0
-    if len(b) > len(a):
-        a, b = b, a
+def char_masks(text: str) -> dict[str, int]:
+    """For each character, the positions at which it stands, as bits."""
     masks: dict[str, int] = {}
-    for i, ch in enumerate(a):
+    for i, ch in enumerate(text):
         masks[ch] = masks.get(ch, 0) | (1 << i)
+    return masks
+
+
+def lcs_length(a: str, b: str, masks: dict[str, int] | None = None) -> int:
+    """Length of the longest common subsequence of two strings; ``masks`` are those of ``a``, if at hand."""
+    masks = char_masks(a) if masks is None else masks
     full = (1 << len(a)) - 1
     v = full
     for ch in b:
         u = v & masks.get(ch, 0)
         v = ((v + u) | (v - u)) & full
-    return len(a) - bin(v).count("1")
+    return len(a) - v.bit_count()
 
 
 def sorted_ratio(a_sorted: str, b_sorted: str) -> float:
@@ -67,9 +71,9 @@ def token_sort_ratio(a: str, b: str) -> float:
 class CandidateSet:
     """Candidates of a best-match search, held in every task.
 
-    ``rows`` are ``(key, value, position)``; a lower position wins ties. The
-    set is kept sorted by position, with token-sorted keys and lengths
-    precomputed once per task.
+    ``rows`` are ``(key, value, position)``; a lower position wins ties. No
+    subsequence is longer than the number of characters that two texts share, so
+    candidates are tried in the order of that bound until it falls below the best score.
     """
 
     def __init__(self, rows: Sequence[tuple[str, str, int]]):
@@ -78,23 +82,27 @@ class CandidateSet:
         self.values = [r[1] for r in ordered]
         self.positions = [int(r[2]) for r in ordered]
         self.sorted_keys = [sort_tokens(k) for k in self.keys]
+        self.lengths = np.array([len(k) for k in self.sorted_keys], np.int64)
+        self.columns = {ch: i for i, ch in enumerate(sorted(set("".join(self.sorted_keys))))}
+        self.counts = np.zeros((len(self.columns), len(ordered)), np.int32)
+        for i, key in enumerate(self.sorted_keys):
+            for ch in key:
+                self.counts[self.columns[ch], i] += 1
 
     def best(self, text: str) -> tuple[int, float]:
         """Index and score of the best candidate for ``text`` (index -1 if none)."""
         a = sort_tokens(text)
-        la = len(a)
+        own = Counter(ch for ch in a if ch in self.columns)
+        at = [self.columns[ch] for ch in own]
+        shared = np.minimum(self.counts[at], np.array(list(own.values()), np.int32)[:, None]).sum(axis=0)
+        bounds = 200.0 * shared / np.maximum(self.lengths + len(a), 1)
+        masks = char_masks(a)
         best_i, best_s = -1, -1.0
-        for i, b in enumerate(self.sorted_keys):
-            lb = len(b)
-            total = la + lb
-            if total == 0:
-                score = 0.0
-            else:
-                # Upper bound from the lengths alone; later candidates lose ties.
-                if 200.0 * min(la, lb) / total <= best_s:
-                    continue
-                score = 200.0 * lcs_length(a, b) / total
-            if score > best_s:
+        for i in np.argsort(-bounds, kind="stable").tolist():
+            if bounds[i] < best_s:
+                break
+            score = 200.0 * lcs_length(a, self.sorted_keys[i], masks) / max(len(a) + len(self.sorted_keys[i]), 1)
+            if score > best_s or (score == best_s and i < best_i):
                 best_i, best_s = i, score
         return best_i, best_s
 

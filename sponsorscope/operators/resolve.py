@@ -109,21 +109,20 @@ def resolve_employers(
     (``prior_decision``); an exact alias key (``exact_alias``); else the best
     fuzzy score: from the accept score ``token_sort_auto`` with the alias's
     group, from the review score ``review`` without a group, else
-    ``distinct``. Thresholds compare unrounded scores.
+    ``distinct``. Thresholds compare unrounded scores. Only names that no earlier
+    rule decides are scored.
     """
     names = employer_names.select("employer_name").distinct().withColumn(
         "employer_norm", normalize_employer("employer_name")
     )
     prior = prior_employer_decisions(ledger)
     exact = aliases.select("alias_key", F.col("canonical_group").alias("exact_group"))
-    fuzzy = fuzzy_alias_matches(names, aliases).select(
+    known = names.join(prior, "employer_norm", "left").join(exact, F.col("employer_norm") == F.col("alias_key"), "left")
+    undecided = known.filter(F.col("prior_group").isNull() & F.col("exact_group").isNull())
+    fuzzy = fuzzy_alias_matches(undecided, aliases).select(
         "employer_norm", F.col("canonical_group").alias("fuzzy_group"), F.col("score").alias("fuzzy_score")
     )
-    joined = (
-        names.join(prior, "employer_norm", "left")
-        .join(exact, F.col("employer_norm") == F.col("alias_key"), "left")
-        .join(fuzzy, "employer_norm", "left")
-    )
+    joined = known.join(fuzzy, "employer_norm", "left")
     s = F.col("fuzzy_score")
     empty = F.col("employer_norm") == F.lit("")
     tier = (

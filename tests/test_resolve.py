@@ -1,5 +1,8 @@
 """Alias table, resolution tiers and ledger rows on small hand-made inputs."""
 
+import random
+
+from sponsorscope.functions.fuzzy import CandidateSet, token_sort_ratio
 from sponsorscope.operators import resolve
 from sponsorscope.operators.geo import attach_metros, geo_review_queue
 
@@ -76,3 +79,23 @@ def test_geo_queue_counts_spellings(spark):
     assert {(r["worksite_city"], r["cbsa_code"]) for r in metros.collect()} >= {("McLean", "47900")}
     queue = {(r["city"], r["state"]): r["spellings"] for r in geo_review_queue(metros, ledger).collect()}
     assert queue == {("MADE UP TOWN", "ZZ"): 3}
+
+
+def test_best_candidate_equals_full_search():
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("ABCD") for _ in range(rng.randint(0, 6)))
+    rows = [(f"{word()} {word()}", f"g{i}", i) for i in range(60)]
+    candidates = CandidateSet(rows)
+    for text in ["", "ZZZ", *(f"{word()} {word()}" for _ in range(300))]:
+        # The first of equal scores has the smallest position.
+        scores = [token_sort_ratio(text, key) for key, _, _ in rows]
+        assert candidates.best(text) == (scores.index(max(scores)), max(scores))
+    assert CandidateSet([]).best("A") == (-1, -1.0)
+
+
+def test_review_queue_row(spark):
+    aliases = resolve.alias_table(_groups(spark))
+    names = spark.createDataFrame([("BSquare",), ("B-Square Inc",), ("Google LLC",)], "employer_name string")
+    ledger = spark.createDataFrame([], LEDGER)
+    queue = resolve.employer_review_queue(resolve.resolve_employers(names, aliases, ledger), ledger).collect()
+    assert ("BSQUARE", "SQUARE GROUP", 92, "") in [tuple(r) for r in queue]
