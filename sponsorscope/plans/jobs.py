@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a Spark session and a folder of landed tables.
 
 These are the entry points a scheduler or a notebook calls. Each returns a
-lazy DataFrame; nothing is collected. Jobs that persist tables take an output
+DataFrame. While it is planned, small jobs read the current releases, curated
+lists and hot join keys on the driver. Jobs that persist tables take an output
 folder as well (see ``sponsorscope.plans.refresh``).
 """
 
