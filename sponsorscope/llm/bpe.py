@@ -27,16 +27,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from sponsorscope.llm.shared import worker_state
+from sponsorscope.llm.shared import tidy, worker_state
 from sponsorscope.llm.words import slices
 
-MAX_WORDS = 400_000
-MAX_OPENINGS = 50_000
+# Words and text openings that a worker process remembers; longer ones than MAX_WORD_CHARS are not kept.
+MAX_WORDS = 300_000
+MAX_WORD_CHARS = 64
+MAX_OPENINGS = 20_000
 MAX_CHUNK_IDS = 8_000_000
 GROUP_CHARS = 5_000
 WINDOW = 8
 CUT_MASK = np.uint32(0x3FF)
 BLANK_RUN = re.compile(r"\s\s")
+COMMON_RUNS = ("  ", "\n\n", " \n", "\n ")
+RARE_BLANK = re.compile(r"[^\S \n]")
 BLANK_START = re.compile(r"(?<=\S)(?=\s)")
 
 
@@ -55,6 +59,11 @@ def vocabulary(tokenizer_json: str) -> list[bytes]:
     return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
 
+def has_blank_run(text: str) -> bool:
+    """Whether two blanks follow each other; looks for the common ones first, which is much faster."""
+    return any(run in text for run in COMMON_RUNS) or bool(RARE_BLANK.search(text) and BLANK_RUN.search(text))
+
+
 class Encoder:
     """Encodes and decodes texts with one tokenizer file."""
 
@@ -100,7 +109,7 @@ class Encoder:
 
     def _encode_group(self, texts: list[str]) -> list[np.ndarray]:
         """New words of all texts go to the tokenizer together; runs of blanks go there as they are."""
-        plain = [k for k, text in enumerate(texts) if not BLANK_RUN.search(text)]
+        plain = [k for k, text in enumerate(texts) if not has_blank_run(text)]
         split = {k: texts[k].replace("\n", " \n").split(" ") for k in plain}
         found = {k: list(map(self.words.get, words)) for k, words in split.items()}
         gaps = {k: [i for i, ids in enumerate(row) if ids is None and (i or not row)] for k, row in found.items() if None in row}
@@ -110,7 +119,7 @@ class Encoder:
             for i in gap:
                 found[k][i] = learned[split[k][i]]
         if len(self.words) < MAX_WORDS:
-            self.words.update(learned)
+            self.words.update((w, ids) for w, ids in learned.items() if len(w) <= MAX_WORD_CHARS)
         for k, words in split.items():
             found[k][0] = self._opening(words[0])
         return [
@@ -123,13 +132,13 @@ class Encoder:
         ids = self.openings.get(word)
         if ids is None:
             ids = self._plain(word).tobytes()
-            if len(self.openings) < MAX_OPENINGS:
+            if len(self.openings) < MAX_OPENINGS and len(word) <= MAX_WORD_CHARS:
                 self.openings[word] = ids
         return ids
 
     def _with_blank_runs(self, text: str) -> np.ndarray:
         parts = list(self._around_blank_runs(text))
-        calm = [k for k, part in enumerate(parts) if not BLANK_RUN.search(part)]
+        calm = [k for k, part in enumerate(parts) if not has_blank_run(part)]
         ids = dict(zip(calm, self.encode([parts[k] for k in calm]), strict=True)) if len(text) > 64 else {}
         return np.concatenate([ids[k] if k in ids else self._plain(part) for k, part in enumerate(parts)])
 
@@ -261,7 +270,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     schema = StructType([
         StructField(id_col, docs.schema[id_col].dataType), StructField("n_tokens", LongType()), StructField("ids", BinaryType()),
     ])
-    return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).mapInArrow(encode, schema)
+    return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).mapInArrow(tidy(encode), schema)
 
 
 def token_digests(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id") -> DataFrame:
@@ -284,4 +293,4 @@ def token_digests(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id
             )
 
     schema = StructType([*encoded.schema.fields[:2], StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())])
-    return encoded.select(id_col, "n_tokens", "ids").mapInArrow(digest, schema)
+    return encoded.select(id_col, "n_tokens", "ids").mapInArrow(tidy(digest), schema)

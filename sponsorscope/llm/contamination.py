@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from sponsorscope.llm.shared import stored
+from sponsorscope.llm.shared import sent, stored, tidy
 from sponsorscope.llm.words import ALPHANUMERIC, WordHasher, slices, utf8
 
 WINDOW = 13
@@ -57,7 +57,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         StructField("doc_ids", ArrayType(docs.schema[id_col].dataType)), StructField("doc_ends", ArrayType(LongType())),
         *(StructField(n, BinaryType()) for n in POSTINGS),
     ])
-    return stored(docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).mapInArrow(postings, schema), "word_index")
+    return stored(docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).mapInArrow(tidy(postings), schema), "word_index")
 
 
 @dataclass
@@ -128,10 +128,10 @@ def find_passages(index: DataFrame, items: DataFrame, item_col: str = "item_id",
     """
     rows = items.select(items[item_col].cast("string").alias("item"), items[text_col].alias("text")).distinct().collect()
     names = [r["item"] or "" for r in rows]
-    sent = index.sparkSession.sparkContext.broadcast((names, windows_of([r["text"] for r in rows], list(range(len(rows))))))
+    benchmark = sent(index.sparkSession, (names, windows_of([r["text"] for r in rows], list(range(len(rows))))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, windows = sent.value
+        names, windows = benchmark()
         for batch in batches:
             for k in range(batch.num_rows):
                 lists = {n: np.frombuffer(batch.column(n)[k].as_buffer(), kind) for n, kind in POSTINGS.items()}
@@ -159,4 +159,4 @@ def find_passages(index: DataFrame, items: DataFrame, item_col: str = "item_id",
         StructField(id_col, index.schema["doc_ids"].dataType.elementType), StructField("n_words", LongType()), StructField("n_hit", LongType()),
         StructField("items", ArrayType(StringType())), StructField("near", ArrayType(StringType())),
     ])
-    return index.mapInArrow(search, schema)
+    return index.mapInArrow(tidy(search), schema)

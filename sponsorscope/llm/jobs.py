@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sponsorscope.llm.bpe import encode_documents, token_digests
+from sponsorscope.llm.context_mixing import train as train_mixing
 from sponsorscope.llm.contamination import build_index, find_passages
 from sponsorscope.llm.html_labelled import PAGES
 from sponsorscope.llm.html_text import extract_text, learn
 from sponsorscope.llm.language import identify, train
 from sponsorscope.llm.line_dedup import drop_repeated_lines
 from sponsorscope.llm.near_dedup import near_duplicates
+from sponsorscope.llm.text_scores import score_texts
 from sponsorscope.llm.token_files import read_token_files, write_token_files
 from sponsorscope.llm.toxicity import score_toxicity
 from sponsorscope.llm.toxicity import train as train_toxicity
@@ -97,3 +99,10 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every saved web page."""
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url", "html")
     return extract_text(pages, learn(PAGES))
+
+
+def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable every document is to a language model, and to counts of single words; both learn from six sevenths of the documents."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", (fold("doc_id", 7) != 2).alias("learned"))
+    scored = score_texts(docs, train_mixing(docs.where("learned")))
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

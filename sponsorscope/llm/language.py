@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from sponsorscope.llm.sampling import sample_texts
+from sponsorscope.llm.shared import sent, tidy
 from sponsorscope.llm.words import slices
 
 UNKNOWN = "und"
@@ -102,10 +103,11 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     without any letter, is ``und`` with score 0. Columns of these names are replaced.
     """
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    known = docs.sparkSession.sparkContext.broadcast(model)
+    known = sent(docs.sparkSession, model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, marks, weights = known.value.languages, known.value.landmarks.T.copy(), known.value.weights
+        model = known()
+        names, marks, weights = model.languages, model.landmarks.T.copy(), model.weights
         for batch in batches:
             for part in slices(batch, text_col):
                 texts = part.column(text_col).to_pylist()
@@ -121,4 +123,4 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string()), pa.array(score, pa.float64())], [*part.schema.names, "lang_pred", "score"])
 
     schema = StructType([*docs.select(*kept).schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return docs.select(*kept).mapInArrow(predict, schema)
+    return docs.select(*kept).mapInArrow(tidy(predict), schema)

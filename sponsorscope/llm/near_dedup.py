@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from sponsorscope.llm.components import connected_components
-from sponsorscope.llm.shared import stored
+from sponsorscope.llm.shared import stored, tidy
 from sponsorscope.llm.words import BETWEEN_SPACES, STEP, WordHasher, mixed, shingles, slices, utf8
 
 SHINGLE = 5
@@ -95,7 +95,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     schema = StructType([
         docs.schema["id"], StructField("n_shingles", LongType()), StructField("digest", BinaryType()), StructField("bands", ArrayType(LongType())),
     ])
-    return docs.mapInArrow(sign, schema)
+    return docs.mapInArrow(tidy(sign), schema)
 
 
 def shingle_table(texts: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def shingle_table(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
     schema = StructType([texts.schema["id"], StructField("shingles", ArrayType(LongType()))])
-    return texts.mapInArrow(spread, schema).select(
+    return texts.mapInArrow(tidy(spread), schema).select(
         "id", F.size("shingles").cast("long").alias("n_shingles"), F.explode("shingles").alias("shingle")
     )
 
@@ -166,7 +166,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
     joined = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
-    return joined.mapInArrow(compare, pairs.select("a", "b").schema)
+    return joined.mapInArrow(tidy(compare), pairs.select("a", "b").schema)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
+import pickle
 import sys
 import types
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,3 +43,27 @@ def worker_state(name: str, make: Callable[[], object]) -> object:
     if not hasattr(holder, name):
         setattr(holder, name, make())
     return getattr(holder, name)
+
+
+def sent(spark: SparkSession, value: object) -> Callable[[], object]:
+    """Broadcast ``value`` and return what gets it on an executor, also where this package is not installed."""
+    data = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(data.value)
+
+
+def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` for ``mapInArrow``, after which the worker process returns its free memory to the system.
+
+    Worker processes live on for the tasks of later stages, and would keep it from them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return run

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from sponsorscope.llm.bpe import encoder, read_tokenizer
-from sponsorscope.llm.shared import stored
+from sponsorscope.llm.shared import stored, tidy
 from sponsorscope.llm.words import slices
 
 BLOCK = 256
@@ -123,7 +123,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
         .repartitionByRange("id")
         .sortWithinPartitions("id", "text")
     )
-    return stored(ordered.mapInArrow(segments, schema), "token_files")
+    return stored(ordered.mapInArrow(tidy(segments), schema), "token_files")
 
 
 def read_token_files(files: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -2,7 +2,7 @@
 
 A word is a run of bytes of a given class; classes are defined by ASCII bytes,
 so every non-ASCII character counts as a word character or as none. A-Z compare
-equal to a-z. Hashes have 64 bits.
+equal to a-z unless letter case is kept. Hashes have 64 bits.
 """
 
 from __future__ import annotations
@@ -58,8 +58,9 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 class WordHasher:
     """Hashes every word of many texts without a Python loop over words or texts."""
 
-    def __init__(self, word_bytes: np.ndarray) -> None:
+    def __init__(self, word_bytes: np.ndarray, keep_case: bool = False) -> None:
         self.word_bytes = word_bytes
+        self.letters = np.arange(256, dtype=np.uint8) if keep_case else LOWER
         self.powers = self.inverses = np.ones(0, np.uint64)
 
     def _grow(self, n: int) -> None:
@@ -95,7 +96,7 @@ class WordHasher:
             last[before] = inside[before]
             starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
             sums = np.zeros(len(block) + 1, np.uint64)
-            np.cumsum((LOWER[block].astype(np.uint64) + np.uint64(1)) * self.powers[: len(block)], out=sums[1:])
+            np.cumsum((self.letters[block].astype(np.uint64) + np.uint64(1)) * self.powers[: len(block)], out=sums[1:])
             found.append(mixed((sums[ends] - sums[starts]) * self.inverses[starts]))
             places.append(starts + begin)
             begin = end
