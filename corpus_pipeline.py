@@ -21,8 +21,14 @@ from sponsorscope.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language, and fill in the language where it is missing."""
-    found = identify(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without text in any language, and fill in the language where it is missing.
+
+    Where no document has a language to learn from, none can be told, and all stay.
+    """
+    model = train(docs)
+    if model.languages == [UNKNOWN]:
+        return docs
+    found = identify(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
