@@ -22,19 +22,31 @@ from sponsorscope.llm.context_mixing import MixingModel, log_probability, plain
 from sponsorscope.llm.shared import sent, stored, tidy
 from sponsorscope.llm.words import BETWEEN_SPACES, WordHasher, slices, utf8
 
+# Bytes of text in a bag: so few that the places of most bags' words fit in two bytes.
+BAG_BYTES = 1 << 20
 REQUESTS = "shard int, bag string, words binary, counts binary"
-TOTALS = "shard int, bag string, totals binary, new_words long"
+TOTALS = "shard int, bag string, n int, totals binary, new_words long"
+
+
+def smallest(values: np.ndarray) -> bytes:
+    """``values`` in the smallest unsigned integers that hold them all."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+
+
+def integers(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` integers that ``smallest`` has written."""
+    return np.frombuffer(data, f"u{len(data) // n}") if n else np.zeros(0, np.uint8)
 
 
 def text_bags(docs: DataFrame, model: MixingModel) -> DataFrame:
-    """Some megabytes of texts a row: ``ids``, ``learned``, ``scores`` and word ``ends`` of each, the place ``at`` of every word among
+    """A megabyte of texts a row: ``ids``, ``learned``, ``scores`` and word ``ends`` of each, the place ``at`` of every word among
     the distinct ``words``, and how often texts to learn from have these (``counts``)."""
     known = sent(docs.sparkSession, model)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, hasher = known(), WordHasher(BETWEEN_SPACES)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", BAG_BYTES):
                 scores = log_probability(model, [plain(t) for t in part.column("text").to_pylist()]) / np.log(10)
                 hashes, sizes = hasher(*utf8(part.column("text")))
                 words, at = np.unique(hashes, return_inverse=True)
@@ -45,7 +57,7 @@ def text_bags(docs: DataFrame, model: MixingModel) -> DataFrame:
                     [
                         pa.array([uuid.uuid4().hex]), whole(part.column("id")), whole(part.column("learned")), whole(pa.array(scores)),
                         whole(pa.array(np.cumsum(sizes), pa.int64())),
-                        *(pa.array([a.tobytes()], pa.binary()) for a in (at.astype(np.uint32), words, counts.astype(np.uint32))),
+                        *(pa.array([a], pa.binary()) for a in (smallest(at), words.tobytes(), smallest(counts))),
                         pa.array([pc.sum(part.column("learned")).as_py() or 0], pa.int64()), pa.array([int(counts.sum())], pa.int64()),
                     ],
                     schema.names,
@@ -73,12 +85,13 @@ def word_totals(bags: DataFrame) -> DataFrame:
         for batch in batches:
             for bag, words, counts in zip(*(batch.column(n).to_pylist() for n in ("bag", "words", "counts")), strict=True):
                 cuts = [0, *np.searchsorted(np.frombuffer(words, np.uint64), edges).tolist(), len(words) // 8]
+                width = len(counts) // max(cuts[-1], 1)
                 held = [k for k in range(shards) if cuts[k] < cuts[k + 1]]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(held, pa.int32()), pa.array([bag] * len(held), pa.string()),
                         pa.array([words[8 * cuts[k] : 8 * cuts[k + 1]] for k in held], pa.binary()),
-                        pa.array([counts[4 * cuts[k] : 4 * cuts[k + 1]] for k in held], pa.binary()),
+                        pa.array([counts[width * cuts[k] : width * cuts[k + 1]] for k in held], pa.binary()),
                     ],
                     ["shard", "bag", "words", "counts"],
                 )
@@ -88,17 +101,18 @@ def word_totals(bags: DataFrame) -> DataFrame:
         if not table.num_rows:
             return
         words = [np.frombuffer(w, np.uint64) for w in table.column("words").to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table.column("counts").to_pylist()])
+        counts = np.concatenate([integers(c, len(w)) for c, w in zip(table.column("counts").to_pylist(), words, strict=True)])
         distinct, at = np.unique(np.concatenate(words), return_inverse=True)
         totals = np.bincount(at, weights=counts, minlength=len(distinct)).astype(np.uint64)
+        kind = np.uint32 if totals.max() < 1 << 32 else np.uint64
         ends = np.cumsum([len(w) for w in words])
         yield pa.RecordBatch.from_arrays(
             [
-                table.column("shard").combine_chunks(), table.column("bag").combine_chunks(),
-                pa.array([totals[at[end - len(w) : end]].tobytes() for w, end in zip(words, ends.tolist(), strict=True)], pa.binary()),
+                table.column("shard").combine_chunks(), table.column("bag").combine_chunks(), pa.array([len(w) for w in words], pa.int32()),
+                pa.array([totals[at[end - len(w) : end]].astype(kind).tobytes() for w, end in zip(words, ends.tolist(), strict=True)], pa.binary()),
                 pa.array([int(np.count_nonzero(totals))] + [0] * (len(words) - 1), pa.int64()),
             ],
-            ["shard", "bag", "totals", "new_words"],
+            ["shard", "bag", "n", "totals", "new_words"],
         )
 
     dealt = bags.select("bag", "words", "counts").mapInArrow(deal, REQUESTS)
@@ -125,9 +139,9 @@ def score_texts(docs: DataFrame, model: MixingModel, id_col: str = "doc_id", tex
         for batch in batches:
             for k in range(batch.num_rows):
                 totals = batch.column("totals")[k].as_py() or []
-                counts = np.frombuffer(b"".join(part["totals"] for part in totals), np.uint64)
+                counts = np.concatenate([np.zeros(0, np.uint32), *(integers(part["totals"], part["n"]) for part in totals)])
                 stops = np.asarray(batch.column("ends")[k].values)
-                at = np.frombuffer(batch.column("at")[k].as_py(), np.uint32)
+                at = integers(batch.column("at")[k].as_py(), int(stops[-1]))
                 summed = lambda values: np.diff(np.append(0, np.cumsum(values[at]))[np.append(0, stops)])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -142,7 +156,7 @@ def score_texts(docs: DataFrame, model: MixingModel, id_col: str = "doc_id", tex
         StructField(id_col, id_type), StructField(learn_col, BooleanType()), StructField("n_tokens", LongType()), StructField("n_known", LongType()),
         StructField("logs", DoubleType()), StructField("score", DoubleType()),
     ])
-    answers = totals.groupBy("bag").agg(F.sort_array(F.collect_list(F.struct("shard", "totals"))).alias("totals"))
+    answers = totals.groupBy("bag").agg(F.sort_array(F.collect_list(F.struct("shard", "n", "totals"))).alias("totals"))
     rows = bags.select("bag", "ids", "learned", "scores", "ends", "at").join(answers, "bag", "left").mapInArrow(look_up, schema)
     all_words = F.lit(words + ends).cast("long")
     base = F.col("logs") - F.col("n_tokens") * F.log10(all_words + F.lit(distinct + 1))
