@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from sponsorscope.config import DEFAULT
 from sponsorscope.functions.lookups import watchlist_entries
 from sponsorscope.functions.text import normalize_employer
-from sponsorscope.operators import geo, mart as M, quality, resolve, scoring as S, staging as ST
+from sponsorscope.operators import geo, green_card, mart as M, quality, resolve, scoring as S, staging as ST
 from sponsorscope.operators.cap_exempt import classify_cap_exempt
 from sponsorscope.plans import insights, reports, shortlists, views
 from sponsorscope.plans.pipeline import Pipeline
+from sponsorscope.plans.warehouse import warehouse_for, write_table
 from sponsorscope.sources import api, layoffs, manifest
 
 
@@ -247,8 +248,18 @@ def red_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.red_flags(Pipeline(spark, source_dir).scored_mart)
 
 
+def green_card_filings_per_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Green-card certifications per corporate group and regime window; the staged cases are written by fiscal year."""
+    p = Pipeline(spark, source_dir)
+    path = f"{warehouse_for(spark, source_dir)}/staging/green_card_filings"
+    write_table(green_card.stage_green_cards(p.src.perm_filings), path, ["fiscal_year"], whole=True)
+    staged = spark.read.parquet(path)
+    return green_card.green_cards_per_group(staged, p.staged_filings, p.src.corporate_groups, p.src.review_ledger, p.settings.windows, p.settings.rules)
+
+
 def green_card_friendly_employers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.green_card_friendly_employers(Pipeline(spark, source_dir).scored_mart)
+    """Corporate groups by green-card certifications in the window, most first."""
+    return green_card.friendly_employers(green_card_filings_per_group(spark, source_dir))
 
 
 def timing_calendar(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,6 +31,12 @@ OPTIONAL_SCHEMAS: dict[str, str] = {
         )
     ) + ", vintage int",
     "institutions": "unitid bigint, instnm string, ialias string, city string, stabbr string, control int, sector int",
+    "perm_filings": ", ".join(
+        f"{c} {_TEXT}" for c in (
+            "case_number", "case_status", "received_date", "decision_date", "employer_name", "employer_state", "naics_code", "job_title",
+            "soc_code", "soc_title", "wage_offer_from", "wage_offer_unit_of_pay", "worksite_city", "worksite_state", "source_file",
+        )
+    ) + ", fiscal_year int, landed_at timestamp_ntz",
     "api_responses": "response_id bigint, source string, request_key string, fetched_at timestamp_ntz, http_status int, body string",
     "layoff_pages": "page_id bigint, state string, url string, fetched_at timestamp_ntz, html string",
 }
