@@ -191,4 +191,4 @@ def distinct_employer_keys(filings: DataFrame) -> DataFrame:
 
 def with_canonical_soc(staged: DataFrame) -> DataFrame:
     """Staged filings whose occupation codes have lost their detail suffix (15-1252.00 becomes 15-1252)."""
-    return staged.withColumn("soc_code", F.regexp_replace("soc_code", r"^([0-9]{2}-[0-9]{4})\.[0-9]+\z", "$1"))
+    return staged.withColumn("soc_code", F.regexp_replace("soc_code", r"^([0-9]{2}-[0-9]{4})\.[0-9]{2}\z", "$1"))

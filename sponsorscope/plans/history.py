@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sponsorscope.config import Rules
+from sponsorscope.config import DEFAULT, Rules
 from sponsorscope.operators import resolve
 from sponsorscope.operators.staging import stage_filings, stage_rows
+from sponsorscope.plans.pipeline import Pipeline
+from sponsorscope.plans.views import all_views
 from sponsorscope.plans.warehouse import read_or_empty, warehouse_for
 from sponsorscope.sources.tables import Sources
 from sponsorscope.sources.versions import VersionedTable
 
+ALERT_CHANGE = 0.2
+SNAPSHOT = "as_of date, table_name string, rows bigint"
 FIRST_RUN_BEFORE = "2025-09-01 00:00:00"
 
 
@@ -61,7 +66,7 @@ def carry_match_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     path = f"{warehouse_for(spark, source_dir)}/match_runs/{uuid.uuid4().hex}"
     runs = MatchRuns(spark, resolve.alias_table(src.corporate_groups), src.review_ledger, path)
-    early = src.lca_filings.filter(F.col("landed_at") < F.lit(FIRST_RUN_BEFORE).cast("timestamp_ntz"))
+    early = Sources(spark, source_dir, landed_before=FIRST_RUN_BEFORE).lca_filings
     first, _ = runs.run(stage_filings(early).select("employer_name"))
     second, recorded = runs.run(stage_filings(src.lca_filings).select("employer_name"))
     per_key = lambda rows, tier, group: rows.filter(F.col("employer_norm") != "").groupBy("employer_norm").agg(
@@ -116,3 +121,35 @@ def filing_table_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     earliest = latest.agg(F.min("fiscal_year")).first()[0]
     table.write(latest.limit(0), [earliest])
     return version_summary(table)
+
+
+def take_snapshot(pipeline: Pipeline, path: str) -> None:
+    """Build the scored mart, count it and its views, and append the counts to the snapshots at ``path``."""
+    spark, as_of = pipeline.spark, pipeline.settings.windows.as_of
+    mart = f"{path}_marts/{uuid.uuid4().hex}"
+    pipeline.scored_mart.write.parquet(mart)
+    scored = spark.read.parquet(mart)
+    tables = {"mart_fact": scored} | {name: view for name, view in all_views(scored, pipeline.settings.profile).items() if name != "green_card_friendly_employers"}
+    counts = [(as_of, name, table.count()) for name, table in tables.items()]
+    spark.createDataFrame(counts, SNAPSHOT).coalesce(1).write.mode("append").parquet(path)
+
+
+def row_count_alerts(snapshots: DataFrame, before: dt.date, now: dt.date) -> DataFrame:
+    """Row counts of two refreshes per table; an alert where they moved by more than ``ALERT_CHANGE``, or from none to some."""
+    rows = lambda day: F.coalesce(F.max(F.when(F.col("as_of") == F.lit(day), F.col("rows"))), F.lit(0))
+    counts = snapshots.groupBy("table_name").agg(rows(before).alias("rows_before"), rows(now).alias("rows_now"))
+    change = F.when(F.col("rows_before") > 0, F.col("rows_now") / F.col("rows_before") - 1)
+    moved = F.when(F.col("rows_before") > 0, F.abs("change") > ALERT_CHANGE).otherwise(F.col("rows_now") > 0)
+    return counts.withColumn("change", change).withColumn("alert", moved)
+
+
+def snapshot_row_count_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the mart and its views now and at the previous refresh, which had only what had landed by then."""
+    path = f"{warehouse_for(spark, source_dir)}/snapshots/{uuid.uuid4().hex}"
+    now = DEFAULT.windows.as_of
+    before = dt.date.fromisoformat(FIRST_RUN_BEFORE[:10])
+    previous = Pipeline(spark, source_dir, replace(DEFAULT, windows=replace(DEFAULT.windows, as_of=before)))
+    previous.src = Sources(spark, source_dir, landed_before=FIRST_RUN_BEFORE)
+    take_snapshot(previous, path)
+    take_snapshot(Pipeline(spark, source_dir), path)
+    return row_count_alerts(spark.read.parquet(path), before, now)

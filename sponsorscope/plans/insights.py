@@ -19,17 +19,20 @@ from sponsorscope.operators.scoring import tier_rank
 NOTICE_IDENTITY = ("state", "employer_norm", "notice_date", "effective_date", "positions_affected", "location")
 
 
-def recent_layoffs(notices: DataFrame, as_of: dt.date = dt.date(2026, 6, 1), months: int = 12) -> DataFrame:
-    """Recent notices and affected positions per employer key over a look-back window.
+def recent_notices(notices: DataFrame, as_of: dt.date = dt.date(2026, 6, 1), months: int = 12) -> DataFrame:
+    """Notices of known employers dated after ``as_of`` minus ``months`` and on or before ``as_of``.
 
-    A notice is recent when its date is after ``as_of`` minus ``months`` and on
-    or before ``as_of``. Notices equal in every identifying field count once.
+    Notices equal in every identifying field count once.
     """
     start = F.add_months(F.lit(as_of), -months)
-    recent = notices.filter(
+    return notices.filter(
         (F.col("notice_date") > start) & (F.col("notice_date") <= F.lit(as_of)) & (F.col("employer_norm") != F.lit(""))
-    ).dropDuplicates(list(NOTICE_IDENTITY))
-    return recent.groupBy("employer_norm").agg(
+    ).dropDuplicates(list(NOTICE_IDENTITY)).select(*NOTICE_IDENTITY)
+
+
+def recent_layoffs(notices: DataFrame, as_of: dt.date = dt.date(2026, 6, 1), months: int = 12) -> DataFrame:
+    """Recent notices and affected positions per employer key."""
+    return recent_notices(notices, as_of, months).groupBy("employer_norm").agg(
         F.count(F.lit(1)).alias("recent_layoffs_count"),
         F.coalesce(F.sum(F.coalesce("positions_affected", F.lit(0))), F.lit(0)).cast("bigint").alias("layoff_positions_recent"),
         F.max("notice_date").alias("last_notice_date"),

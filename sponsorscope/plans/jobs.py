@@ -18,7 +18,7 @@ from sponsorscope.functions.lookups import watchlist_entries
 from sponsorscope.functions.text import normalize_employer
 from sponsorscope.operators import geo, green_card, mart as M, quality, resolve, scoring as S, staging as ST
 from sponsorscope.operators.cap_exempt import classify_cap_exempt
-from sponsorscope.plans import insights, reports, shortlists, views
+from sponsorscope.plans import insights, reports, shortlists, sponsorship, views
 from sponsorscope.plans.pipeline import Pipeline
 from sponsorscope.plans.warehouse import warehouse_for, write_table
 from sponsorscope.sources import api, layoffs, manifest
@@ -371,6 +371,45 @@ def job_title_soc_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.job_title_soc_crosswalk(p.staged_filings, p.staged_market_wages)
 
 
+def petition_match_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Filing employers without petition records, with the most similar petition employer."""
+    p = Pipeline(spark, source_dir)
+    return sponsorship.petition_match_candidates(p.staged_filings, p.petition_aggregates, p.settings.windows)
+
+
+def approvals_counted_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approvals per group, exemption class, metro and occupation, each employer's counted once."""
+    return sponsorship.approvals_counted_once(Pipeline(spark, source_dir).scored_mart)
+
+
+def layoff_overlap_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top targets whose employer has recent layoff notices, with the notices."""
+    p = Pipeline(spark, source_dir)
+    notices = insights.recent_notices(layoffs.extract_layoff_notices(p.src.layoff_pages), p.settings.windows.as_of)
+    return sponsorship.layoff_overlap_targets(views.personal_top_targets(p.scored_mart), notices)
+
+
+def roles_growing_in_both(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occupations with their growth in filings and in labour demand."""
+    p = Pipeline(spark, source_dir)
+    return sponsorship.roles_growing_in_both(p.staged_filings, occupation_demand_growth(spark, source_dir), p.settings.windows.latest_filing_fy())
+
+
+def consistent_sponsors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Corporate groups by how steadily they win new petitions."""
+    p = Pipeline(spark, source_dir)
+    return sponsorship.consistent_sponsors(p.staged_petitions, p.src.corporate_groups, p.src.review_ledger, p.settings.rules)
+
+
+def canonical_soc_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scored mart built from filings whose occupation codes have lost their detail suffix."""
+    scored = Pipeline(spark, source_dir, replace(DEFAULT, canonical_soc=True)).scored_mart
+    return scored.select(
+        *M.MART_KEY, "lca_filings_window", "median_wage_filed", "uscis_initial_approvals_window", "oews_median_wage", "wage_gap_gross",
+        "staffing_firm_flag", "branch", "sponsorship_realism", "personal_score", "evidence_tier",
+    )
+
+
 # --- persisted refresh ---------------------------------------------------
 def _scored_once(spark: SparkSession, source_dir: str) -> tuple[DataFrame, str]:
     """Write the scored mart to the warehouse and read it back, so it is computed once."""

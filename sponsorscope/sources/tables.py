@@ -10,10 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 REQUIRED_TABLES = ("lca_filings",)
+DATED_TABLES = ("lca_filings", "uscis_petitions")
 
 _TEXT = "string"
 # Landed layouts of the sources that may be missing; a missing one reads as empty.
@@ -63,10 +65,14 @@ def read_optional(spark: SparkSession, root: str, name: str, schema: StructType
 
 @dataclass
 class Sources:
-    """Lazy handle on the landed tables of one folder."""
+    """Lazy handle on the landed tables of one folder.
+
+    With ``landed_before``, filings and petitions that landed from that time on are not seen.
+    """
 
     spark: SparkSession
     root: str
+    landed_before: str | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -78,4 +84,6 @@ class Sources:
                 cache[name] = read_optional(self.spark, self.root, name, OPTIONAL_SCHEMAS[name])
             else:
                 cache[name] = read_table(self.spark, self.root, name)
+            if self.landed_before and name in DATED_TABLES:
+                cache[name] = cache[name].filter(F.col("landed_at") < F.lit(self.landed_before).cast("timestamp_ntz"))
         return cache[name]
