@@ -75,8 +75,8 @@ def word_totals(bags: DataFrame) -> DataFrame:
     """For each bag and shard of the hash range, how often texts to learn from have the bag's words there, over all bags.
 
     ``new_words`` adds up to the number of distinct words that have been learnt. A task
-    holds one shuffle partition of distinct words and counts; ``spark.sql.shuffle.partitions``
-    sets their number.
+    holds the distinct words and counts of one shard at a time. There are as many shards as
+    ``spark.sql.shuffle.partitions`` says.
     """
     shards = int(bags.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -97,16 +97,27 @@ def word_totals(bags: DataFrame) -> DataFrame:
                 )
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, layout)
-        if not table.num_rows:
-            return
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            shards = batch.column("shard").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), batch.num_rows]
+            for begin, end in zip(cuts, cuts[1:]):
+                if end > begin:
+                    if held and held[0].column("shard")[0] != batch.column("shard")[begin]:
+                        yield add_shard(pa.Table.from_batches(held))
+                        held = []
+                    held.append(batch.slice(begin, end - begin))
+        if held:
+            yield add_shard(pa.Table.from_batches(held))
+
+    def add_shard(table: pa.Table) -> pa.RecordBatch:
         words = [np.frombuffer(w, np.uint64) for w in table.column("words").to_pylist()]
         counts = np.concatenate([integers(c, len(w)) for c, w in zip(table.column("counts").to_pylist(), words, strict=True)])
         distinct, at = np.unique(np.concatenate(words), return_inverse=True)
         totals = np.bincount(at, weights=counts, minlength=len(distinct)).astype(np.uint64)
         kind = np.uint32 if totals.max() < 1 << 32 else np.uint64
         ends = np.cumsum([len(w) for w in words])
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [
                 table.column("shard").combine_chunks(), table.column("bag").combine_chunks(), pa.array([len(w) for w in words], pa.int32()),
                 pa.array([totals[at[end - len(w) : end]].astype(kind).tobytes() for w, end in zip(words, ends.tolist(), strict=True)], pa.binary()),
@@ -116,8 +127,7 @@ def word_totals(bags: DataFrame) -> DataFrame:
         )
 
     dealt = bags.select("bag", "words", "counts").mapInArrow(deal, REQUESTS)
-    layout = pa.schema([("shard", pa.int32()), ("bag", pa.string()), ("words", pa.binary()), ("counts", pa.binary())])
-    return stored(dealt.repartition("shard").mapInArrow(tidy(add), TOTALS), "word_totals")
+    return stored(dealt.repartition("shard").sortWithinPartitions("shard").mapInArrow(tidy(add), TOTALS), "word_totals")
 
 
 def score_texts(docs: DataFrame, model: MixingModel, id_col: str = "doc_id", text_col: str = "text", learn_col: str = "learned") -> DataFrame:
