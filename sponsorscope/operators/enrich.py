@@ -10,6 +10,7 @@ skew splitting, so a single hot employer name does not land in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -47,11 +48,13 @@ def build_enrichment(
     institutions: DataFrame,
     nonprofits: DataFrame,
     rules: Rules = Rules(),
+    keep: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows,
 ) -> Enrichment:
+    """The dimensions of ``staged``. ``keep`` may store the name decisions and places, which several tables build on."""
     aliases = alias_table(corporate_groups)
-    decisions = resolve_employers(staged.select("employer_name"), aliases, review_ledger, rules)
+    decisions = keep(resolve_employers(staged.select("employer_name"), aliases, review_ledger, rules), "employers")
     classes = classify_cap_exempt(decisions.select("employer_norm"), watchlists, institutions, nonprofits)
-    metros = attach_metros(staged.select("worksite_city", "worksite_state"), metro_places)
+    metros = keep(attach_metros(staged.select("worksite_city", "worksite_state"), metro_places), "places")
     return Enrichment(decisions=decisions, metros=metros, classes=classes, aliases=aliases)
 
 

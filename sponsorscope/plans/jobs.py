@@ -2,8 +2,8 @@
 
 These are the entry points a scheduler or a notebook calls. Each returns a
 DataFrame. While it is planned, small jobs read the current releases, curated
-lists and hot join keys on the driver. Jobs that persist tables take an output
-folder as well (see ``sponsorscope.plans.refresh``).
+lists and hot join keys on the driver. Jobs that stage, enrich, score or list also write
+their tables to the warehouse (see ``sponsorscope.plans.refresh``) and return the rows as read back.
 """
 
 from __future__ import annotations
@@ -15,19 +15,21 @@ from pyspark.sql import functions as F
 
 from sponsorscope.config import DEFAULT
 from sponsorscope.functions.lookups import watchlist_entries
-from sponsorscope.functions.text import normalize_employer
-from sponsorscope.operators import geo, green_card, mart as M, quality, resolve, scoring as S, staging as ST
+from sponsorscope.operators import enrich, geo, green_card, mart as M, quality, resolve, scoring as S, staging as ST
 from sponsorscope.operators.cap_exempt import classify_cap_exempt
-from sponsorscope.plans import insights, reports, shortlists, sponsorship, views
+from sponsorscope.plans import insights, refresh, reports, shortlists, sponsorship, views
 from sponsorscope.plans.pipeline import Pipeline
+from sponsorscope.plans.refresh import Refresh
 from sponsorscope.plans.warehouse import warehouse_for, write_table
 from sponsorscope.sources import api, layoffs, manifest
 
 
 # --- staging -------------------------------------------------------------
 def ingest_filings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged filings: each year's current workbook, certified rows, typed columns."""
-    return Pipeline(spark, source_dir).staged_filings
+    """Stage the filings by fiscal year: each year's current workbook, certified rows, typed columns."""
+    run = Refresh(spark, source_dir)
+    run.write_filings()
+    return run.staged("filings")
 
 
 def ingest_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,12 +54,15 @@ def normalize_employer_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_petitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged petition decisions."""
-    return Pipeline(spark, source_dir).staged_petitions
+    run = Refresh(spark, source_dir)
+    run.write_petitions()
+    return run.staged("petitions")
 
 
 def ingest_market_wages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged market wages of the latest vintage."""
-    return Pipeline(spark, source_dir).staged_market_wages
+    run = Refresh(spark, source_dir)
+    return run.replaced(run.p.staged_market_wages, "staging", "market_wages")
 
 
 def ingest_institutions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,7 +82,7 @@ def ingest_nonprofit_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_bls_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labour-statistics observations from successful saved responses."""
-    return api.series_observations(Pipeline(spark, source_dir).src.api_responses).drop("fetched_at")
+    return Refresh(spark, source_dir).write_series().drop("fetched_at")
 
 
 def ingest_layoff_notices(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,10 +112,11 @@ def filing_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_bad_filings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged filings that fail a usability rule, with the first reason."""
-    staged = Pipeline(spark, source_dir).staged_filings
-    keyed = staged.withColumn("employer_norm", normalize_employer("employer_name"))
-    return quality.split_quarantine(keyed)[1]
+    """Split the staged filings into usable and quarantined ones; return the latter, with the first reason."""
+    run = Refresh(spark, source_dir)
+    run.write_filings()
+    run.split_filings()
+    return run.staged("filings_quarantine")
 
 
 # --- enrichment ----------------------------------------------------------
@@ -132,15 +138,17 @@ def resolve_employers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def employer_match_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    """New accepted matches to append to the match ledger."""
-    p = Pipeline(spark, source_dir)
-    return resolve.employer_match_ledger(p.enrichment.decisions, p.src.review_ledger)
+    """New accepted matches, appended to the match ledger unless it has them."""
+    run = Refresh(spark, source_dir)
+    found = resolve.employer_match_ledger(run.p.enrichment.decisions, run.p.src.review_ledger)
+    return run.recorded(found, "employer_matches", ["employer_norm"])
 
 
 def employer_review_queue(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Names in the fuzzy review band, not queued before."""
-    p = Pipeline(spark, source_dir)
-    return resolve.employer_review_queue(p.enrichment.decisions, p.src.review_ledger)
+    """Names in the fuzzy review band, appended to the review queue unless it has them."""
+    run = Refresh(spark, source_dir)
+    found = resolve.employer_review_queue(run.p.enrichment.decisions, run.p.src.review_ledger)
+    return run.recorded(found, "employer_review", ["employer_norm"])
 
 
 def attach_metros(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,9 +158,10 @@ def attach_metros(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def geo_review_queue(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Unplaced worksite places to review."""
-    p = Pipeline(spark, source_dir)
-    return geo.geo_review_queue(geo.attach_metros(p.staged_filings, p.src.metro_places), p.src.review_ledger)
+    """Unplaced worksite places, appended to the place review queue unless it has them."""
+    run = Refresh(spark, source_dir)
+    places = geo.attach_metros(run.p.staged_filings, run.p.src.metro_places)
+    return run.recorded(geo.geo_review_queue(places, run.p.src.review_ledger), "geo_review", ["city", "state"])
 
 
 def classify_cap_exempt_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,7 +173,10 @@ def classify_cap_exempt_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def enrich_filings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged filings with employer key and group, metro and cap-exemption class."""
-    return Pipeline(spark, source_dir).enriched_filings
+    run = Refresh(spark, source_dir)
+    found = run.enrichment(run.p.staged_filings, run.p.staged_institutions, run.p.nonprofits)
+    run.record_decisions(found)
+    return run.replaced(enrich.enrich_filings(run.p.staged_filings, found), "enriched", "filings")
 
 
 # --- mart and scoring ----------------------------------------------------
@@ -177,11 +189,15 @@ def aggregate_petitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_mart_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Pipeline(spark, source_dir).mart_fact
+    """The fact table, replaced whole."""
+    run = Refresh(spark, source_dir)
+    return run.replaced(run.p.mart_fact, "marts", "mart_fact")
 
 
 def score_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Pipeline(spark, source_dir).scored_mart
+    """The scored mart, replaced whole; every view and report starts from it."""
+    run = Refresh(spark, source_dir)
+    return run.replaced(run.p.scored_mart, "marts", "mart_scored")
 
 
 def staffing_flags(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,9 +329,11 @@ def archetype_shortlists(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def personalized_shortlists(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir)
-    lists = shortlists.archetype_shortlists(p.scored_mart, p.src.archetypes)
-    return shortlists.personalized_shortlists(lists, watchlist_entries(p.src.watchlists, "shortlist_watch"))
+    """The applicant's shortlists with watch flags, written as one table from one scored mart."""
+    run = Refresh(spark, source_dir)
+    lists = shortlists.archetype_shortlists(score_mart(spark, source_dir), run.p.src.archetypes)
+    watched = watchlist_entries(run.p.src.watchlists, "shortlist_watch")
+    return run.replaced(shortlists.personalized_shortlists(lists, watched), "shortlists", "personalized")
 
 
 # --- further signals -----------------------------------------------------
@@ -413,8 +431,6 @@ def canonical_soc_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- persisted refresh ---------------------------------------------------
 def _scored_once(spark: SparkSession, source_dir: str) -> tuple[DataFrame, str]:
     """Write the scored mart to the warehouse and read it back, so it is computed once."""
-    from sponsorscope.plans.warehouse import warehouse_for, write_table
-
     root = warehouse_for(spark, source_dir)
     write_table(Pipeline(spark, source_dir).scored_mart, f"{root}/marts/mart_scored")
     return spark.read.parquet(f"{root}/marts/mart_scored"), root
@@ -422,16 +438,12 @@ def _scored_once(spark: SparkSession, source_dir: str) -> tuple[DataFrame, str]:
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the nine views (Parquet and CSV, stamped) from one scored mart; return their row counts."""
-    from sponsorscope.plans import refresh
-
     scored, root = _scored_once(spark, source_dir)
     return refresh.publish_views(spark, scored, f"{root}/views", refresh.generation_stamp(DEFAULT), DEFAULT)
 
 
 def report_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every summary report table from one scored mart; return ``table, rows``."""
-    from sponsorscope.plans import refresh
-
     scored, root = _scored_once(spark, source_dir)
     paths = refresh.write_reports(scored, f"{root}/reports", DEFAULT)
     counts = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
@@ -440,15 +452,11 @@ def report_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarterly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole refresh, persisted; returns the flagship targets as published."""
-    from sponsorscope.plans import refresh
-
     return refresh.quarterly_refresh(spark, source_dir)
 
 
 def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Restage only changed units, rebuild downstream; returns the restaged units."""
-    from sponsorscope.plans import refresh
-
     return refresh.incremental_refresh(spark, source_dir)
 
 

@@ -2,8 +2,9 @@
 
 Layout under the warehouse folder of a source folder::
 
-    staging/<source>         staged sources (filings and petitions by fiscal_year)
+    staging/<source>         staged sources (filings and petitions in versions, by fiscal_year)
     enriched/filings         enriched filings (a new table, never the staged one)
+    enriched/{employers,places}  the decisions on names and places that they build on
     ledgers/<name>           append-only match, review and place queues
     marts/mart_fact          the fact table, replaced whole
     marts/mart_scored        the scored mart, replaced whole
@@ -38,6 +39,7 @@ from sponsorscope.plans import reports, shortlists, views
 from sponsorscope.plans.pipeline import Pipeline
 from sponsorscope.plans.warehouse import append_new, read_or_empty, table_complete, table_exists, warehouse_for, write_table
 from sponsorscope.sources import api, layoffs, manifest as MF
+from sponsorscope.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +87,12 @@ STAGE_STATE = StructType(
 FAILURES = StructType([StructField("run_key", StringType()), StructField("stage", StringType()), StructField("error", StringType())])
 
 # The last table that a stage writes, where it writes several.
-LAST_TABLE = {"filings": "filings_quarantine", "bls_series": "bls_rejected"}
+LAST_TABLE = {"filings": "filings_quarantine"}
+YEARLY_TABLES = {"filings", "filings_usable", "filings_quarantine", "petitions"}
+
+
+def of_years(rows: DataFrame, years: list[int] | None) -> DataFrame:
+    return rows if years is None else rows.filter(F.col("fiscal_year").isin(*years))
 
 
 class Refresh:
@@ -138,51 +145,83 @@ class Refresh:
             if resume and (source or not self.failed):
                 self.mark(name, seq)
 
+    # --- tables -----------------------------------------------------------
+    def yearly(self, name: str) -> VersionedTable:
+        """A staged table of which single fiscal years are replaced; a year left without rows disappears."""
+        return VersionedTable(self.spark, self.path("staging", name), "fiscal_year")
+
+    def replaced(self, rows: DataFrame, *parts: str) -> DataFrame:
+        """``rows`` as read back from the warehouse table that they replace."""
+        write_table(rows, self.path(*parts))
+        return self.spark.read.schema(rows.schema).parquet(self.path(*parts))
+
+    def recorded(self, rows: DataFrame, ledger: str, key: list[str]) -> DataFrame:
+        """All of ``rows``, after those that the ledger lacked were appended to it."""
+        found = self.replaced(rows, "ledgers", f"{ledger}_found")
+        append_new(self.spark, found, self.path("ledgers", ledger), key)
+        return found
+
+    def write_filings(self, years: list[int] | None = None) -> None:
+        """Stage the filings of ``years`` (all if None). Workbooks that lack a required column are reported and skipped."""
+        audit = MF.filing_header_audit(self.spark, MF.latest_entries(self.p.src.file_manifest))
+        broken = [r[0] for r in audit.filter(F.size("missing_required") > 0).select("file_name").distinct().collect()]
+        for name in broken:
+            log.warning("workbook %s lacks a required column; skipped", name)
+        staged = ST.stage_filings(self.p.src.lca_filings, skip_files=broken)
+        self.yearly("filings").write(of_years(staged, years), years)
+
+    def split_filings(self, years: list[int] | None = None) -> None:
+        """Write the staged filings of ``years`` as two tables, the usable and the quarantined ones."""
+        keyed = self.staged("filings").withColumn("employer_norm", normalize_employer("employer_name"))
+        usable, quarantined = quality.split_quarantine(of_years(keyed, years))
+        self.yearly("filings_usable").write(usable, years)
+        self.yearly("filings_quarantine").write(quarantined, years)
+
+    def write_petitions(self, years: list[int] | None = None) -> None:
+        """Stage the petitions of ``years`` (all if None). Files that lack a required column are reported and skipped."""
+        incomplete = MF.petition_files_missing_columns(MF.latest_entries(self.p.src.file_manifest))
+        broken = [r[0] for r in incomplete.select("file_name").distinct().collect()]
+        for name in broken:
+            log.warning("petition file %s lacks a required column; skipped", name)
+        raw = self.p.src.uscis_petitions
+        if broken:
+            raw = raw.filter(F.col("source_file").isNull() | ~F.col("source_file").isin(*broken))
+        self.yearly("petitions").write(of_years(ST.stage_petitions(raw), years), years)
+
+    def write_series(self) -> DataFrame:
+        """Write the observations of labour-statistics series, and the responses that were rejected; return the former."""
+        responses = self.p.src.api_responses
+        self.replaced(api.rejected_series_responses(responses), "staging", "bls_rejected")
+        return self.replaced(api.series_observations(responses), "staging", "bls_series")
+
+    def enrichment(self, filings: DataFrame, institutions: DataFrame, nonprofits: DataFrame) -> Enrichment:
+        """The dimensions of ``filings``, with the decisions on names and places stored."""
+        src = self.p.src
+        return build_enrichment(
+            filings, src.corporate_groups, src.review_ledger, src.metro_places, src.watchlists, institutions, nonprofits,
+            self.settings.rules, keep=lambda rows, name: self.replaced(rows, "enriched", name),
+        )
+
+    def record_decisions(self, found: Enrichment) -> None:
+        """Append new matches and open questions to the ledger and the review queues."""
+        known = self.p.src.review_ledger
+        self.recorded(resolve.employer_match_ledger(found.decisions, known), "employer_matches", ["employer_norm"])
+        self.recorded(resolve.employer_review_queue(found.decisions, known), "employer_review", ["employer_norm"])
+        self.recorded(geo.geo_review_queue(found.metros, known), "geo_review", ["city", "state"])
+
     # --- stages -----------------------------------------------------------
     def stage_sources(self, filing_years: list[int] | None = None, petition_years: list[int] | None = None,
                       only: set[str] | None = None) -> list[tuple[str, callable]]:
         p = self.p
 
-        def filings():
-            audit = MF.filing_header_audit(self.spark, p.src.file_manifest)
-            broken = [r[0] for r in audit.filter(F.size("missing_required") > 0).select("file_name").distinct().collect()]
-            for name in broken:
-                log.warning("workbook %s lacks a required column; skipped", name)
-            staged = ST.stage_filings(p.src.lca_filings, skip_files=broken)
-            if filing_years is not None:
-                staged = staged.filter(F.col("fiscal_year").isin(*filing_years))
-            whole = filing_years is None
-            write_table(staged, self.path("staging", "filings"), ["fiscal_year"], whole)
-            keyed = self.staged("filings").withColumn("employer_norm", normalize_employer("employer_name"))
-            if not whole:
-                keyed = keyed.filter(F.col("fiscal_year").isin(*filing_years))
-            usable, quarantined = quality.split_quarantine(keyed)
-            write_table(usable, self.path("staging", "filings_usable"), ["fiscal_year"], whole)
-            write_table(quarantined, self.path("staging", "filings_quarantine"), ["fiscal_year"], whole)
-
-        def petitions():
-            broken = [r[0] for r in MF.petition_files_missing_columns(p.src.file_manifest).select("file_name").distinct().collect()]
-            for name in broken:
-                log.warning("petition file %s lacks a required column; skipped", name)
-            raw = p.src.uscis_petitions
-            if broken:
-                raw = raw.filter(~F.col("source_file").isin(*broken))
-            staged = ST.stage_petitions(raw)
-            if petition_years is not None:
-                staged = staged.filter(F.col("fiscal_year").isin(*petition_years))
-            write_table(staged, self.path("staging", "petitions"), ["fiscal_year"], whole=petition_years is None)
-
         table_stages = {
-            "filings": filings,
-            "petitions": petitions,
+            "filings": lambda: (self.write_filings(filing_years), self.split_filings(filing_years)),
+            "petitions": lambda: self.write_petitions(petition_years),
             "market_wages": lambda: write_table(p.staged_market_wages, self.path("staging", "market_wages")),
             "institutions": lambda: write_table(p.staged_institutions, self.path("staging", "institutions")),
             "nonprofits": lambda: write_table(p.nonprofits, self.path("staging", "nonprofits")),
             "companies": lambda: write_table(api.company_tickers(p.src.api_responses), self.path("staging", "companies")),
-            "bls_series": lambda: (
-                write_table(api.series_observations(p.src.api_responses), self.path("staging", "bls_series")),
-                write_table(api.rejected_series_responses(p.src.api_responses), self.path("staging", "bls_rejected")),
-            ),
+            "bls_series": self.write_series,
             "layoff_notices": lambda: write_table(
                 layoffs.extract_layoff_notices(p.src.layoff_pages), self.path("staging", "layoff_notices")
             ),
@@ -191,12 +230,15 @@ class Refresh:
 
     def has_staged(self, source: str) -> bool:
         """Whether a source has been staged to the end before."""
-        return table_complete(self.spark, self.path("staging", LAST_TABLE.get(source, source)))
+        last = LAST_TABLE.get(source, source)
+        return bool(self.yearly(last).versions()) if last in YEARLY_TABLES else table_complete(self.spark, self.path("staging", last))
 
     def staged(self, name: str) -> DataFrame:
         """A staged table; a source that never could be staged reads as an empty one of its layout."""
         path = self.path("staging", name)
-        if table_exists(self.spark, path):
+        if name in YEARLY_TABLES and self.yearly(name).versions():
+            return self.yearly(name).read()
+        if name not in YEARLY_TABLES and table_exists(self.spark, path):
             return self.spark.read.parquet(path)
         without_sources = Pipeline(self.spark, self.path("no_sources"), self.settings)
         empty = {
@@ -215,23 +257,14 @@ class Refresh:
 
         def enrichment() -> Enrichment:
             if "e" not in state:
-                state["e"] = build_enrichment(
-                    self.staged("filings"), p.src.corporate_groups, p.src.review_ledger, p.src.metro_places,
-                    p.src.watchlists, self.staged("institutions"), self.staged("nonprofits"), s.rules,
-                )
+                state["e"] = self.enrichment(self.staged("filings"), self.staged("institutions"), self.staged("nonprofits"))
             return state["e"]
 
         def enrich():
             write_table(enrich_filings(self.staged("filings"), enrichment()), self.path("enriched", "filings"))
 
         def ledgers():
-            e = enrichment()
-            append_new(spark, resolve.employer_match_ledger(e.decisions, p.src.review_ledger),
-                       self.path("ledgers", "employer_matches"), ["employer_norm"])
-            append_new(spark, resolve.employer_review_queue(e.decisions, p.src.review_ledger),
-                       self.path("ledgers", "employer_review"), ["employer_norm"])
-            append_new(spark, geo.geo_review_queue(e.metros, p.src.review_ledger),
-                       self.path("ledgers", "geo_review"), ["city", "state"])
+            self.record_decisions(enrichment())
 
         def fact():
             enriched = spark.read.parquet(self.path("enriched", "filings"))

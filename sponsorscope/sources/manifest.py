@@ -36,6 +36,12 @@ def header_rules(spark: SparkSession, rules=FILING_HEADER_RULES) -> DataFrame:
     return spark.createDataFrame(rows, "logical string, candidate string, priority int, need string")
 
 
+def latest_entries(manifest: DataFrame) -> DataFrame:
+    """Each file as its latest ingest run saw it, so that a mended file counts as whole."""
+    last = manifest.groupBy("source", "file_name").agg(F.max("run_id").alias("run_id"))
+    return manifest.join(last, ["source", "file_name", "run_id"], "left_semi")
+
+
 def filing_header_audit(spark: SparkSession, manifest: DataFrame, rules=FILING_HEADER_RULES) -> DataFrame:
     """Per landed filing workbook: logical-to-physical map and missing required / preferred columns.
 

@@ -63,8 +63,8 @@ def test_refresh_stages_every_source(spark, sf0001):
         action()
     for source in ("filings", "petitions", "market_wages", "institutions", "nonprofits", "companies", "bls_series",
                    "layoff_notices", "filings_usable", "filings_quarantine", "bls_rejected"):
-        spark.read.parquet(run.path("staging", source)).count()
-    assert spark.read.parquet(run.path("staging", "petitions")).count() == jobs.ingest_petitions(spark, sf0001).count()
+        run.staged(source).count()
+    assert run.staged("petitions").count() == jobs.ingest_petitions(spark, sf0001).count()
 
 
 def test_stopped_refresh_resumes_to_the_same_state(spark, sf0001, tmp_path, monkeypatch):
@@ -102,3 +102,65 @@ def test_vanished_years_leave_a_whole_table(spark, tmp_path):
     assert spark.read.parquet(path).count() == 4
     write_table(rows.where("year = 0"), path, ["year"], whole=True)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_jobs_write_the_tables_they_return(spark, sf0001):
+    run = refresh.Refresh(spark, sf0001)
+    yearly = {"filings": jobs.ingest_filings, "petitions": jobs.ingest_petitions, "filings_quarantine": jobs.quarantine_bad_filings}
+    for name, job in yearly.items():
+        returned = _sorted(job(spark, sf0001))
+        assert returned and returned == _sorted(run.yearly(name).read())
+    assert _sorted(run.staged("filings")) == _sorted(run.p.staged_filings)
+    assert run.staged("filings").count() == run.staged("filings_usable").count() + run.staged("filings_quarantine").count()
+    whole = {
+        "staging/market_wages": jobs.ingest_market_wages, "enriched/filings": jobs.enrich_filings, "marts/mart_fact": jobs.build_mart_fact,
+        "marts/mart_scored": jobs.score_mart, "shortlists/personalized": jobs.personalized_shortlists,
+    }
+    for path, job in whole.items():
+        returned = _sorted(job(spark, sf0001))
+        assert returned and returned == _sorted(spark.read.parquet(run.path(path)))
+
+
+def test_second_run_appends_nothing_to_ledgers(spark, sf0001, tmp_path):
+    import os
+
+    for name in os.listdir(sf0001):
+        os.symlink(os.path.join(sf0001, name), tmp_path / name)
+    source = str(tmp_path)
+    ledgers = {
+        "employer_matches": jobs.employer_match_ledger, "employer_review": jobs.employer_review_queue, "geo_review": jobs.geo_review_queue,
+    }
+    for name, job in ledgers.items():
+        first = _sorted(job(spark, source))
+        assert first == _sorted(job(spark, source))
+        path = f"{warehouse_for(spark, source)}/ledgers/{name}"
+        assert first == (_sorted(spark.read.parquet(path)) if first else [])
+
+
+def test_emptied_year_disappears_when_it_is_restaged(spark, sf0001, tmp_path):
+    import os
+
+    for name in os.listdir(sf0001):
+        os.symlink(os.path.join(sf0001, name), tmp_path / name)
+    run = refresh.Refresh(spark, str(tmp_path))
+    run.write_filings()
+    run.split_filings()
+    tables = ("filings", "filings_usable", "filings_quarantine")
+    before = {name: _sorted(run.staged(name).where("fiscal_year <> 2023")) for name in tables}
+    assert run.staged("filings").where("fiscal_year = 2023").count() > 0
+    later = refresh.Refresh(spark, str(tmp_path))
+    later.p.src._cache["lca_filings"] = later.p.src.lca_filings.where("fiscal_year <> 2023")
+    later.write_filings([2023])
+    later.split_filings([2023])
+    assert {name: _sorted(later.staged(name)) for name in tables} == before
+
+
+def test_mended_file_counts_as_whole(spark):
+    from sponsorscope.sources import manifest
+
+    # Made up: a petition file that landed without its employer column, and whole in the next run.
+    files = [(1, "petitions", "a.csv", ["Initial Approval", "Initial Denial"]), (2, "petitions", "a.csv", ["Employer", "Initial Approval", "Initial Denial"]),
+             (1, "petitions", "b.csv", ["Employer"])]
+    landed = spark.createDataFrame(files, "run_id int, source string, file_name string, headers array<string>")
+    broken = manifest.petition_files_missing_columns(manifest.latest_entries(landed))
+    assert [r["file_name"] for r in broken.collect()] == ["b.csv"]
