@@ -14,18 +14,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternating star contraction: each node's larger neighbours, then its smaller
     ones, are tied to the smallest node it knows, until the links form stars around
     the smallest nodes. The number of passes grows with the logarithm of the
-    longest chain. Each pass is stored, and a node with very many links is only ever
-    the key of an aggregate or of a join that can be split.
+    longest chain. Each pass is stored, and so are the smallest neighbours before links
+    are joined with them, so that Spark can split the links of a node with very many.
     """
     edges = stored(_pairs(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))), "links")
     before = None
     while (state := _state(edges)) != before:
         before = state
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        smallest = both.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("m"))
+        smallest = stored(both.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("m")), "smallest")
         larger = both.join(smallest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        larger = _pairs(larger)
-        smallest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        larger = stored(_pairs(larger), "larger")
+        smallest = stored(larger.groupBy("u").agg(F.min("v").alias("m")), "smallest")
         smaller = larger.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stored(_pairs(smaller.unionByName(smallest.select("u", F.col("m").alias("v")))), "links")
     centres = edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sponsorscope.llm.shared import stored
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -36,8 +38,9 @@ def drop_repeated_lines(
     named ``n_lines`` or ``n_dropped`` are replaced.
 
     The lines travel as pairs of 64-bit hashes; texts are shuffled once, to meet
-    the positions of the lines they lose. Those are few and keyed by document, so
-    a line that a third of all documents share stays spread over the cluster.
+    the positions of the lines they lose. The repeated lines are stored before lines
+    are joined with them: Spark can then split the share of a line that a third of
+    all documents have, which it can't while the same shuffle serves the count.
     """
     rest = [c for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -55,7 +58,7 @@ def drop_repeated_lines(
         holders = lines.groupBy("_h1", "_h2", "_id").agg(F.lit(1).alias("_one")).groupBy("_h1", "_h2")
         repeated = holders.agg(F.min("_id").alias("_keeper"), F.count("*").alias("_docs")).where(F.col("_docs") >= min_docs)
     lost = (
-        lines.join(repeated.select("_h1", "_h2", "_keeper"), ["_h1", "_h2"])
+        lines.join(stored(repeated.select("_h1", "_h2", "_keeper"), "repeated_lines"), ["_h1", "_h2"])
         .where(F.col("_id") > F.col("_keeper"))
         .groupBy("_id", "_text")
         .agg(F.collect_set("_at").alias("_lost"))

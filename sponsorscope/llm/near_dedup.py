@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spare = known.join(copies, "digest").where(F.col("id") != F.col("rep")).select("id")
     seats = known.join(spare, "id", "left_anti").select("id", "n_shingles", F.explode("bands").alias("bucket"))
     full = seats.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where(F.col("low") < F.col("high"))
-    seated = stored(seats.join(full, "bucket", "left_semi").distinct(), "buckets")
+    seated = stored(seats.join(stored(full, "shared_buckets"), "bucket", "left_semi").distinct(), "buckets")
 
     texts = stored(source.join(seated.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "candidate_texts")
     shared = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
@@ -199,7 +199,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     # The hub is the member with the least text of its own: copies were most likely made from it.
     best = F.min(F.struct((1 - F.col("shared") / F.col("n_shingles")).alias("own"), "id", "shared", "n_shingles"))
-    hubs = hopeful.groupBy("bucket").agg(best.alias("hub"))
+    hubs = stored(hopeful.groupBy("bucket").agg(best.alias("hub")), "hubs")
     stars = hopeful.join(hubs, "bucket").where(
         (F.col("id") != F.col("hub.id")) & can_reach(F.col("shared"), F.col("n_shingles"), F.col("hub.shared"), F.col("hub.n_shingles"))
     )
@@ -209,7 +209,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = hopeful.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     main = F.min_by("component", F.struct(1 - F.col("shared") / F.col("n_shingles"), "id")).alias("main")
     torn = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), main)
-    outside = placed.join(torn.where(F.col("low") < F.col("high")), "bucket").where(F.col("component") != F.col("main"))
+    outside = placed.join(stored(torn.where(F.col("low") < F.col("high")), "torn_buckets"), "bucket").where(F.col("component") != F.col("main"))
     probes = stored(outside.select("id", "component").distinct(), "outsiders")
     rest = pairs_by_rare_shingles(probes, table, groups)
     more = stored(confirmed(rest, texts), "other_links")

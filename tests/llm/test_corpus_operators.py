@@ -107,3 +107,23 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
         assert kept.columns == docs.columns, name
     out = corpus_pipeline.run(spark, sf0001)
     assert 0.8 * docs.count() < out.count() <= docs.count() and out.where("n_tokens * 4 != length(ids)").isEmpty()
+
+
+def test_line_shared_by_all_documents_is_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    text = F.concat(F.lit("a line that all documents share\nthe line of "), F.col("doc_id"))
+    docs = spark.range(0, 8000, 1, 16).withColumnRenamed("id", "doc_id").withColumn("text", text)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        kept = drop_repeated_lines(docs)
+        assert sum(row["n_dropped"] for row in kept.collect()) == 7999
+        assert "skew=true" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
