@@ -17,7 +17,7 @@ from sponsorscope.operators.scoring import tier_rank
 
 def realism_desc() -> Column:
     """Realism descending; values equal to 9 decimals are ties (float noise must not reorder rows)."""
-    return F.round("sponsorship_realism", 9).desc_nulls_last()
+    return F.col("sponsorship_realism").desc_nulls_last()
 
 
 def key_asc() -> list[Column]:

@@ -158,7 +158,7 @@ def test_employer_rollup_and_groups(spark, sf001, scored):
         got = {r[key]: tuple(_r(r[c]) if not isinstance(r[c], list) else tuple(r[c]) for c in cols) for r in got_rows}
         assert got == want
         assert [r["rank"] for r in got_rows] == list(range(1, len(got_rows) + 1))
-        order = [(-round(r["realism"], 9), -r["approvals"], r[key]) for r in got_rows]
+        order = [(-r["realism"], -r["approvals"], r[key]) for r in got_rows]
         assert order == sorted(order)
 
 
@@ -173,7 +173,7 @@ def test_archetype_shortlists(spark, sf001, scored):
             roll = _rollup(rows, "employer_name")
             if lane == "cap_subject":
                 roll = {n: v for n, v in roll.items() if v[5] == "CAP_SUBJECT"}
-            ranked = sorted(roll.items(), key=lambda kv: (-round(kv[1][2], 9), -kv[1][0], kv[0]))[:k]
+            ranked = sorted(roll.items(), key=lambda kv: (-kv[1][2], -kv[1][0], kv[0]))[:k]
             want |= {(a["name"], lane, i + 1, n) for i, (n, _) in enumerate(ranked)}
     got = {(r["archetype"], r["lane"], r["rank"], r["employer_name"]) for r in jobs.archetype_shortlists(spark, sf001).collect()}
     assert got == want
@@ -237,7 +237,7 @@ def test_top_by_realism(spark, sf001, scored):
     )
     want = set()
     for name, keep, k in lists:
-        rows = sorted((r for r in scored if keep(r)), key=lambda r: (-round(r["sponsorship_realism"], 9), _key_order(r)))[:k]
+        rows = sorted((r for r in scored if keep(r)), key=lambda r: (-r["sponsorship_realism"], _key_order(r)))[:k]
         want |= {(name, i + 1, *(r[c] for c in KEY)) for i, r in enumerate(rows)}
     got = {(r["list"], r["rank"], *(r[c] for c in KEY)) for r in jobs.top_by_realism(spark, sf001).collect()}
     assert got == want
@@ -246,7 +246,7 @@ def test_top_by_realism(spark, sf001, scored):
 def test_ranked_views_order(spark, sf001, scored):
     for job, branch in ((jobs.ranked_employers_capexempt, "CAP_EXEMPT"), (jobs.ranked_employers_capsubject, "CAP_SUBJECT")):
         rows = sorted((r for r in scored if r["branch"] == branch and r["soc_code"] in TARGETS),
-                      key=lambda r: (-round(r["sponsorship_realism"], 9), _key_order(r)))
+                      key=lambda r: (-r["sponsorship_realism"], _key_order(r)))
         got = [tuple(r[c] for c in KEY) for r in job(spark, sf001).collect()]
         assert got == [tuple(r[c] for c in KEY) for r in rows]
 
