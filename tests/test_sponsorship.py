@@ -82,3 +82,11 @@ def test_roles_growing_in_both(spark):
     demand = [("OEUM15125203", 2024, "M01", 0.5), ("OEUM15125203", 2024, "M02", 0.1), ("OEUM15125203", 2025, "M01", None), ("OEUN15125204", 2023, "A01", 0.3), ("CES15125203", 2025, "M01", 9.0)]
     got = {r[0]: tuple(r)[1:] for r in sponsorship.roles_growing_in_both(filings, spark.createDataFrame(demand, "series_id string, year int, period string, yoy_growth double")).collect()}
     assert got == {"15-1252": (2, 1, 1.0, pytest.approx(0.2), True), "11-2021": (1, 0, None, None, False)}
+
+
+def test_pieces_of_names_are_not_broadcast(spark, tmp_path, capsys):
+    spark.createDataFrame([("KORVANTA SYSTEMS",)], "name string").write.parquet(str(tmp_path / "names"))
+    names = spark.read.parquet(str(tmp_path / "names"))
+    similar_names(names, names, 85).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [piece" in plan and "BroadcastHashJoin [piece" not in plan
