@@ -22,6 +22,4 @@ def stage_workbooks(spark: SparkSession, rows: DataFrame, manifest: DataFrame, s
     positions = header_positions(spark, manifest)
     write_table(left_out(rows, positions), f"{root}/state/left_out_workbooks")
     staged = stage_filings(bind_cells(rows, positions)).select(*[c for c in FILING_COLUMNS if c in LOGICAL], "fiscal_year", "source_file", *TYPED)
-    path = f"{root}/staging/workbook_filings"
-    write_table(staged, path, ["fiscal_year"], whole=True)
-    return spark.read.schema(staged.schema).parquet(path).select(*staged.columns)
+    return write_table(staged, f"{root}/staging/workbook_filings", ["fiscal_year"], whole=True).select(*staged.columns)

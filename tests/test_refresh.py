@@ -164,3 +164,27 @@ def test_mended_file_counts_as_whole(spark):
     landed = spark.createDataFrame(files, "run_id int, source string, file_name string, headers array<string>")
     broken = manifest.petition_files_missing_columns(manifest.latest_entries(landed))
     assert [r["file_name"] for r in broken.collect()] == ["b.csv"]
+
+
+def test_replaced_table_stays_readable_for_those_who_read_it(spark, tmp_path):
+    from sponsorscope.plans.warehouse import read_table, write_table
+
+    path = str(tmp_path / "marts" / "t")
+    first = write_table(spark.range(3), path)
+    reader = read_table(spark, path)
+    write_table(spark.range(5), path)
+    assert first.count() == reader.count() == 3
+    assert read_table(spark, path).count() == spark.read.parquet(path).count() == 5
+
+
+def test_jobs_may_replace_one_table_at_the_same_time(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from sponsorscope.plans.warehouse import write_table
+
+    path = str(tmp_path / "marts" / "t")
+    with ThreadPoolExecutor(4) as pool:
+        tables = list(pool.map(lambda n: write_table(spark.range(n), path), range(1, 13)))
+    assert [t.count() for t in tables] == list(range(1, 13))
+    ids = sorted(r[0] for r in spark.read.parquet(path).collect())
+    assert ids and ids == list(range(len(ids)))
