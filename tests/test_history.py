@@ -57,3 +57,9 @@ def test_row_count_alerts(spark):
     got = {r["table_name"]: (r["change"], r["alert"]) for r in row_count_alerts(spark.createDataFrame(rows, SNAPSHOT), before, now).collect()}
     assert got["same"] == (pytest.approx(0.2), False) and got["grown"] == (pytest.approx(0.21), True)
     assert got["gone"] == (-1, True) and got["new"] == (None, True) and got["none"] == (None, False)
+
+
+def test_years_are_written_by_few_tasks(spark, tmp_path):
+    rows = spark.range(80).selectExpr("cast(2020 + id % 2 as int) year", "cast(id as int) n").repartition(8)
+    VersionedTable(spark, str(tmp_path), "year").write(rows)
+    assert len(list(tmp_path.glob("rows/*/_part=*/*.parquet"))) == 2
