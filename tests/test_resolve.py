@@ -99,3 +99,14 @@ def test_review_queue_row(spark):
     ledger = spark.createDataFrame([], LEDGER)
     queue = resolve.employer_review_queue(resolve.resolve_employers(names, aliases, ledger), ledger).collect()
     assert ("BSQUARE", "SQUARE GROUP", 92, "") in [tuple(r) for r in queue]
+
+
+def test_names_are_normalised_once_each_even_if_filtered(spark, tmp_path, capsys):
+    from sponsorscope.operators.staging import distinct_employer_keys
+
+    spark.createDataFrame([("Acme Inc",), ("Acme Inc",), ("Inc",), (None,)], "employer_name string").write.parquet(str(tmp_path / "filings"))
+    keys = distinct_employer_keys(spark.read.parquet(str(tmp_path / "filings"))).filter("employer_norm <> ''")
+    assert [tuple(r) for r in keys.collect()] == [("Acme Inc", "ACME")]
+    keys.explain()
+    below_grouping = capsys.readouterr().out.split("HashAggregate")[-1]
+    assert "regexp_replace" not in below_grouping
