@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from sponsorscope.llm.shared import tidy, worker_state
+from sponsorscope.llm.shared import release_memory, tidy, worker_state
 from sponsorscope.llm.words import slices
 
 # Words and text openings that a worker process remembers; longer ones than MAX_WORD_CHARS are not kept.
@@ -36,6 +36,8 @@ MAX_WORD_CHARS = 64
 MAX_OPENINGS = 20_000
 MAX_CHUNK_IDS = 8_000_000
 GROUP_CHARS = 5_000
+# Bytes of text whose words, chunks and ids are in memory at once.
+ENCODED_BYTES = 1 << 20
 WINDOW = 8
 CUT_MASK = np.uint32(0x3FF)
 BLANK_RUN = re.compile(r"\s\s")
@@ -164,7 +166,12 @@ class Encoder:
         return cuts[(data[cuts] & 0xC0) != 0x80].tolist()
 
     def encode_shared(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, from chunks that are encoded once for all texts that hold them."""
+        """The ids of each text, from chunks that are encoded once for all texts that hold them.
+
+        What the texts before these needed for a while is returned first; else it adds up over a task to
+        a third of the process.
+        """
+        release_memory()
         if self.chunk_ids > MAX_CHUNK_IDS:
             self.chunks.clear()
             self.chunk_ids = 0
@@ -260,7 +267,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer.value)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", ENCODED_BYTES):
                 ids = coder.encode_shared([t or "" for t in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array([len(i) for i in ids], pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())],

@@ -123,23 +123,27 @@ def unshared_counts(table: DataFrame) -> DataFrame:
 def pairs_by_rare_shingles(probes: DataFrame, table: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) that hold every text of ``table`` alike enough to a probe of another component.
 
-    ``probes`` and ``groups`` give the ``component`` of an ``id``; a text outside ``groups`` is its own.
+    ``groups`` gives the ``component`` of an ``id``; a text outside ``groups`` is its own.
 
-    Two sets with enough in common cannot differ in all of the rarest shingles of
-    one of them. How many of those must be looked at depends on the size of the
-    other set, so each carries the largest size for which it counts. A passage that
-    thousands of copies share ranks behind what sets a text apart from them, and is
-    not looked at for partners of the same size.
+    Two sets with enough in common meet in one of the rarest shingles of both: the
+    first that they share, with the rarest first, has all the others behind it in each set.
+    How many of a set's rarest can be that one depends on the size of the other set, so each
+    carries the largest size for which it counts. A passage that thousands of texts share ranks
+    behind what sets each of them apart, and brings together only texts that hold little else.
     """
-    frequency = table.groupBy("shingle").agg(F.count("*").alias("texts"))
-    own = table.join(probes, "id").join(frequency, "shingle")
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("texts", "shingle"))
+    frequency = stored(table.groupBy("shingle").agg(F.count("*").alias("texts")).where(F.col("texts") > 1), "shared_shingles")
+    text = Window.partitionBy("id")
+    # Shingles that no other text has are the rarest; they are counted, not looked up.
+    rank = F.col("n_shingles") - F.count("*").over(text) + F.row_number().over(text.orderBy("texts", "shingle"))
     reach = (100 + THRESHOLD) * (F.col("n_shingles") - F.col("rank") + 1) / THRESHOLD - F.col("n_shingles")
-    rare = own.withColumn("rank", rank).select(F.col("id").alias("probe"), F.col("component").alias("own"), "shingle", "n_shingles", reach.alias("largest")).where(
-        100 * F.col("largest") >= THRESHOLD * F.col("n_shingles")
-    ).drop("n_shingles")
-    others = table.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    met = rare.join(others, "shingle").where((F.col("n_shingles") <= F.col("largest")) & (F.col("component") != F.col("own")))
+    ranked = table.join(frequency, "shingle").withColumn("rank", rank).withColumn("largest", reach)
+    rare = ranked.where(100 * F.col("largest") >= THRESHOLD * F.col("n_shingles")).join(groups, "id", "left")
+    others = stored(rare.select("id", F.coalesce("component", "id").alias("component"), "shingle", "n_shingles", "largest"), "rare_shingles")
+    own = others.join(probes, "id", "left_semi").select(
+        "shingle", F.col("id").alias("probe"), F.col("component").alias("own"), F.col("n_shingles").alias("size"), F.col("largest").alias("reach")
+    )
+    alike = (F.col("n_shingles") <= F.col("reach")) & (F.col("size") <= F.col("largest"))
+    met = own.join(others, "shingle").where(alike & (F.col("component") != F.col("own")))
     return met.select(F.least("probe", "id").alias("a"), F.greatest("probe", "id").alias("b")).distinct()
 
 
@@ -210,8 +214,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     main = F.min_by("component", F.struct(1 - F.col("shared") / F.col("n_shingles"), "id")).alias("main")
     torn = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), main)
     outside = placed.join(stored(torn.where(F.col("low") < F.col("high")), "torn_buckets"), "bucket").where(F.col("component") != F.col("main"))
-    probes = stored(outside.select("id", "component").distinct(), "outsiders")
-    rest = pairs_by_rare_shingles(probes, table, groups)
+    probes = stored(outside.select("id").distinct(), "outsiders")
+    rest = pairs_by_rare_shingles(probes, table.join(hopeful.select("id").distinct(), "id", "left_semi"), groups)
     more = stored(confirmed(rest, texts), "other_links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))

@@ -51,6 +51,14 @@ def sent(spark: SparkSession, value: object) -> Callable[[], object]:
     return lambda: pickle.loads(data.value)
 
 
+def release_memory() -> None:
+    """Return what this process has freed to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """``work`` for ``mapInArrow``, after which the worker process returns its free memory to the system.
 
@@ -61,9 +69,6 @@ def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -
         try:
             yield from work(batches)
         finally:
-            pa.default_memory_pool().release_unused()
-            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-            if trim:
-                trim(0)
+            release_memory()
 
     return run

@@ -10,7 +10,7 @@ import corpus_pipeline
 from sponsorscope.llm.components import connected_components
 from sponsorscope.llm.contamination import build_index, find_passages
 from sponsorscope.llm.line_dedup import drop_repeated_lines
-from sponsorscope.llm.near_dedup import near_duplicates
+from sponsorscope.llm.near_dedup import near_duplicates, pairs_by_rare_shingles
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -42,6 +42,19 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert found == {k: (len(sets[k]), root[k], root[k] == k) for k in range(len(texts))}
 
 
+def test_shared_passages_alone_make_no_candidates(spark):
+    """Two texts are alike and made of ten passages; each passage is also in forty texts that have little else in common."""
+    passage = lambda k: range(10 * k, 10 * k + 10)
+    sets = {1: [s for k in range(10) for s in passage(k)], 2: [s for k in range(10) for s in passage(k)]}
+    for k in range(10):
+        for other in range(40):
+            name = 100 + 40 * k + other
+            sets[name] = [*passage(k), *range(1000 * name, 1000 * name + 90)]
+    table = spark.createDataFrame([(i, len(s), x) for i, s in sets.items() for x in s], "id bigint, n_shingles bigint, shingle bigint")
+    probes, groups = spark.createDataFrame([(1,), (100,)], "id bigint"), spark.createDataFrame([], "id bigint, component bigint")
+    assert [tuple(r) for r in pairs_by_rare_shingles(probes, table, groups).collect()] == [(1, 2)]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "on its own")]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
