@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from sponsorscope.llm.components import connected_components
-from sponsorscope.llm.shared import stored, tidy
+from sponsorscope.llm.shared import stored, tidy, with_keys
 from sponsorscope.llm.words import BETWEEN_SPACES, STEP, WordHasher, mixed, shingles, slices, utf8
 
 SHINGLE = 5
@@ -191,9 +191,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spare = known.join(copies, "digest").where(F.col("id") != F.col("rep")).select("id")
     seats = known.join(spare, "id", "left_anti").select("id", "n_shingles", F.explode("bands").alias("bucket"))
     full = seats.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where(F.col("low") < F.col("high"))
-    seated = stored(seats.join(stored(full, "shared_buckets"), "bucket", "left_semi").distinct(), "buckets")
+    seated = stored(with_keys(seats, stored(full, "shared_buckets"), "bucket").distinct(), "buckets")
 
-    texts = stored(source.join(seated.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "candidate_texts")
+    candidates = stored(seated.select("id").distinct(), "candidates")
+    texts = stored(with_keys(source, candidates, "id").dropDuplicates(["id"]), "candidate_texts")
     shared = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
     table = stored(shingle_table(texts), "candidate_shingles")
     hopeful = stored(
@@ -215,7 +216,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     torn = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), main)
     outside = placed.join(stored(torn.where(F.col("low") < F.col("high")), "torn_buckets"), "bucket").where(F.col("component") != F.col("main"))
     probes = stored(outside.select("id").distinct(), "outsiders")
-    rest = pairs_by_rare_shingles(probes, table.join(hopeful.select("id").distinct(), "id", "left_semi"), groups)
+    left = stored(hopeful.select("id").distinct(), "hopeful")
+    rest = pairs_by_rare_shingles(probes, with_keys(table, left, "id"), groups)
     more = stored(confirmed(rest, texts), "other_links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))

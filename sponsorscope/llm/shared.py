@@ -12,6 +12,10 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Bits that tell which rows can find a key.
+KEY_BITS = 1 << 23
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,6 +41,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_keys(df: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` whose ``name`` is in ``keys``, a stored table with one row per value of ``name``.
+
+    The hashes of all keys are marked in a set of bits of fixed size, which every task gets. Only
+    rows whose own bit is set are shuffled to meet the keys; long rows that match nothing stay
+    where they are. The more keys there are, the more rows pass, but the result is the same.
+    """
+    place = F.pmod(F.xxhash64(name), F.lit(KEY_BITS))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    marks = keys.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_marks"))
+    likely = df.withColumn("_word", word).join(F.broadcast(marks), "_word").where(F.getbit("_marks", bit) == 1)
+    # A semi join would be moved in front of the marks.
+    return likely.select(*df.columns).join(keys.select(name), name).select(*df.columns)
+
+
 def worker_state(name: str, make: Callable[[], object]) -> object:
     """One object per Python worker process, made on first use and kept for its later tasks."""
     holder = sys.modules.setdefault("corpus_worker_state", types.ModuleType("corpus_worker_state"))

@@ -11,6 +11,7 @@ from sponsorscope.llm.components import connected_components
 from sponsorscope.llm.contamination import build_index, find_passages
 from sponsorscope.llm.line_dedup import drop_repeated_lines
 from sponsorscope.llm.near_dedup import near_duplicates, pairs_by_rare_shingles
+from sponsorscope.llm.shared import stored, with_keys
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -21,6 +22,24 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{k: 0 for k in range(41)}, **{k: 100 for k in range(100, 160)}, 200: 200, 300: 200}
 
 
+def test_rows_without_a_key_are_left_out_before_the_shuffle(spark, monkeypatch, capsys):
+    rows = spark.createDataFrame([(k % 500 or None, f"text {k}") for k in range(1500)], "id bigint, text string")
+    keys = stored(spark.createDataFrame([(k,) for k in range(0, 900, 7)], "id bigint"), "keys")
+    expected = sorted(f"text {k}" for k in range(1500) if k % 500 and k % 500 % 7 == 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = with_keys(rows, keys, "id")
+        assert found.columns == ["id", "text"] and sorted(r["text"] for r in found.collect()) == expected
+        found.explain()
+        plan = capsys.readouterr().out
+        assert 0 < plan.index("Exchange hashpartitioning(id") < plan.index("getbit")
+        monkeypatch.setattr("sponsorscope.llm.shared.KEY_BITS", 64)  # every bit is set
+        assert sorted(r["text"] for r in with_keys(rows, keys, "id").collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def edited(words: list[str], share: float, draw: random.Random) -> str:
     return " ".join(f"n{draw.random()}" if draw.random() < share else w for w in words)
 
