@@ -8,7 +8,10 @@ logistic domain; how many predictors know their context decides which weights ar
 used. While a text is read, its own weights follow the errors made so far. The result
 is the information in the text, in bits, and so its probability.
 
-Counting is spread over the cluster and covers all training texts. What travels are the
+Learning is spread over the cluster and covers all training texts. One pass counts pairs of
+bytes, which give the questions. Another counts answers, and learns the weights on the way:
+each task predicts some text from what it has counted, corrects its weights, and then counts
+that text. The model's weights are the mean over all answers of all tasks. What travels are the
 counts of the table slots that a task has touched. The merged tables have a fixed size
 (``PREDICTORS`` times 2^``SLOT_BITS`` bytes) and are sent to every worker.
 """
@@ -24,18 +27,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sponsorscope.llm.sampling import sample_texts
 from sponsorscope.llm.shared import sent, tidy
 from sponsorscope.llm.words import slices
 
 SLOT_BITS = 22
 ORDERS = (2, 4, 6)
 PREDICTORS = len(ORDERS) + 1
-SAMPLE = 400
 # Line ends before each text, so that no context reaches into the text before it.
 MARGIN = max(ORDERS)
 # Slots per row of a stored table.
 SHELF = 1 << 16
+# The shelf behind those of the tables, which holds the sums of the mixing weights, in steps of 1 / ``UNIT``.
+WEIGHT_SHELF = (PREDICTORS << SLOT_BITS) // SHELF
+UNIT = 1 << 16
 # Tasks whose counts one later task adds up.
 FAN_IN = 512
 # Input partitions that one task counts, if there are more than cores: fewer tables travel.
@@ -44,6 +48,8 @@ PARTS_PER_COUNT = 4
 LAID_BYTES = 1 << 20
 # Bytes that are predicted at once, so that all arrays stay in the processor's cache.
 STRETCH = 1 << 15
+# Bytes after which the weights are corrected in training.
+LESSON = 1 << 13
 # Bytes of a text after which its weights are corrected.
 PIECE = 1 << 12
 RATE = 2.0
@@ -86,16 +92,25 @@ def paths(counts: np.ndarray) -> list[list[int]]:
     return [path[::-1] for path in found]
 
 
-def byte_code(texts: list[bytes]) -> ByteCode:
-    """A code for each preceding byte, from a sample of texts; every byte can follow every other."""
+def byte_pairs(texts: list[bytes]) -> np.ndarray:
+    """How often each byte (column) follows each other one (row)."""
     raw = np.frombuffer(b"\n" + b"".join(texts), np.uint8).astype(np.int64)
-    pairs = np.bincount(raw[:-1] << 8 | raw[1:], minlength=1 << 16).reshape(256, 256)
-    general = paths(pairs.sum(axis=0))
-    told = [path for counts in pairs for path in (paths(counts * 256 + pairs.sum(axis=0)) if counts.any() else general)]
+    return np.bincount(raw[:-1] << 8 | raw[1:], minlength=1 << 16).reshape(256, 256)
+
+
+def code_for(pairs: np.ndarray) -> ByteCode:
+    """A code for each preceding byte, from the counts of ``byte_pairs``; every byte can follow every other."""
+    single = pairs.sum(axis=0)
+    general = paths(single)
+    told = [path for counts in pairs for path in (paths(counts * 256 + single) if counts.any() else general)]
     length = np.array([len(path) for path in told])
     return ByteCode(np.cumsum(length) - length, length, np.array([step for path in told for step in path], np.int64))
 
 
+def byte_code(texts: list[bytes]) -> ByteCode:
+    return code_for(byte_pairs(texts))
+
+
 class Bytes:
     """Texts laid out behind each other: their bytes, the hash of every context of each byte, and where each text starts."""
 
@@ -138,18 +153,11 @@ def answers(code: ByteCode, texts: Bytes, at: np.ndarray | slice) -> tuple[np.nd
     return owner, [context[at][owner] ^ steps for context in texts.contexts], (steps & 1).astype(np.uint8)
 
 
-def count_answers(code: ByteCode, texts: Bytes, counts: np.ndarray) -> None:
-    """Add the answers of all bytes to ``counts`` (predictor, slot and answer)."""
-    for begin in range(0, len(texts.symbols), STRETCH):
-        _, cells, _ = answers(code, texts, slice(begin, begin + STRETCH))
-        for table, cell in zip(counts, cells, strict=True):
-            np.add.at(table, cell, np.uint32(1))
-
-
 def certainty(counts: np.ndarray) -> np.ndarray:
     """Log odds of yes for pairs of counts (no, yes), in steps of ``SCALE``; 0 for a slot without any."""
-    odds = np.log((counts[..., 1] + 0.1) / (counts[..., 0] + 0.1))
-    return np.clip(np.round(odds / SCALE), -127, 127).astype(np.int8)
+    pairs = counts.astype(np.float32) + np.float32(0.1)
+    odds = np.log(pairs[..., 1] / pairs[..., 0]) / SCALE
+    return np.clip(np.rint(odds, out=odds), -127, 127, out=odds).astype(np.int8)
 
 
 def known(found: list[np.ndarray]) -> np.ndarray:
@@ -160,23 +168,45 @@ def known(found: list[np.ndarray]) -> np.ndarray:
     return gate
 
 
-def fit_weights(code: ByteCode, texts: list[bytes]) -> np.ndarray:
-    """Mixing weights by the number of knowing predictors, learnt online: each stretch is predicted, then counted."""
-    counts = np.zeros((PREDICTORS, 2 << SLOT_BITS), np.uint32)
-    weights = np.full((PREDICTORS + 1, PREDICTORS), 1.5 / PREDICTORS, np.float32)
-    for begin in range(0, len(texts), 8):
-        part = Bytes(texts[begin : begin + 8])
-        _, cells, bits = answers(code, part, slice(None))
-        pairs = np.stack([table.reshape(-1, 2)[cell >> 1] for table, cell in zip(counts, cells, strict=True)])
-        inputs = certainty(pairs) * SCALE
-        gate = np.count_nonzero(inputs, axis=0)
-        error = bits - 1 / (1 + np.exp(-(weights[gate].T * inputs).sum(axis=0)))
-        for g in np.unique(gate).tolist():
-            own = inputs[:, gate == g]
-            weights[g] += 0.3 * (own * error[gate == g]).mean(axis=1) / ((own**2).mean() + 0.1)
-        for table, cell in zip(counts, cells, strict=True):
-            np.add.at(table, cell, np.uint32(1))
-    return weights
+class Lessons:
+    """What a task learns: ``counts`` (predictor, slot and answer), and mixing weights by the number of knowing predictors."""
+
+    def __init__(self) -> None:
+        self.counts = np.zeros((PREDICTORS, 2 << SLOT_BITS), np.uint32)
+        self.weights = np.full((PREDICTORS + 1, PREDICTORS), 1.5 / PREDICTORS, np.float32)
+        # For each weight, the answers it was used for, and its sum over them.
+        self.sums = np.zeros((PREDICTORS + 1, PREDICTORS, 2), np.int64)
+
+    def learn(self, code: ByteCode, texts: Bytes) -> None:
+        """Predict a stretch, correct the weights by the errors, and count its answers."""
+        for begin in range(0, len(texts.symbols), LESSON):
+            _, cells, bits = answers(code, texts, slice(begin, begin + LESSON))
+            # Both counts of a slot are fetched as one integer.
+            slots = [table.view(np.uint64)[cell >> 1] for table, cell in zip(self.counts, cells, strict=True)]
+            found = [certainty(pairs.view(np.uint32).reshape(-1, 2)) for pairs in slots]
+            gate = known(found)
+            inputs = np.stack(found) * SCALE
+            for g in range(PREDICTORS + 1):
+                at = np.flatnonzero(gate == g)
+                if len(at):
+                    own = inputs.take(at, axis=1)
+                    error = bits[at] - 1 / (1 + np.exp(-(self.weights[g] @ own)))
+                    self.weights[g] += 0.3 * (own @ error) / len(at) / (np.vdot(own, own) / own.size + 0.1)
+                    self.sums[g, :, 0] += len(at)
+                    self.sums[g, :, 1] += len(at) * np.round(self.weights[g] * UNIT).astype(np.int64)
+            for table, cell in zip(self.counts, cells, strict=True):
+                np.add.at(table, cell, np.uint32(1))
+
+    def shelves(self) -> dict[int, np.ndarray]:
+        # Sums of negative weights wrap around, here and where they are added up.
+        return dict(enumerate(self.counts.reshape(-1, SHELF, 2))) | {WEIGHT_SHELF: self.sums.reshape(-1, 2).view(np.uint64)}
+
+
+def mean_weights(sums: np.ndarray) -> np.ndarray:
+    """The weights from their sums over all tasks; those never used stay as they were at first."""
+    used, total = sums[: (PREDICTORS + 1) * PREDICTORS].view(np.int64).T
+    mean = np.where(used > 0, total / np.maximum(used, 1) / UNIT, 1.5 / PREDICTORS)
+    return mean.astype(np.float32).reshape(PREDICTORS + 1, PREDICTORS)
 
 
 def log_probability(model: MixingModel, texts: list[bytes]) -> np.ndarray:
@@ -248,23 +278,34 @@ def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(texts: DataFrame, text_col: str = "text") -> MixingModel:
-    """Learn from all ``texts``. The byte code and the first mixing weights come from a sample of ``SAMPLE`` whole texts.
+    """Learn the byte code, the tables and the first mixing weights from all ``texts``.
 
-    Null texts count as empty ones. Without any text, every answer is even odds.
+    Null texts count as empty ones. Without any text, every answer is even odds. The weights
+    depend a little on how the texts are dealt over tasks, since each task learns in the order of its own.
     """
     source = texts.select(texts[text_col].alias("text"))
-    chosen = sample_texts(source.select(F.lit(0).alias("label"), F.xxhash64("text").alias("hash")), source, SAMPLE)
-    sample = [plain(text) for text, _ in chosen]
-    code = byte_code(sample)
     context = texts.sparkSession.sparkContext
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros((256, 256), np.int64)
+        for batch in batches:
+            for part in slices(batch, "text", LAID_BYTES):
+                pairs += byte_pairs([plain(t) for t in part.column("text").to_pylist()])
+        seen = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(pairs.ravel()[seen], pa.int64())], ["pair", "n"])
+
+    pairs = np.zeros(1 << 16, np.int64)
+    for pair, n in source.mapInArrow(tidy(count_pairs), "pair int, n long").groupBy("pair").agg(F.sum("n")).collect():
+        pairs[pair] = n
+    code = code_for(pairs.reshape(256, 256))
     known_code = sent(texts.sparkSession, code)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, counts = known_code(), np.zeros((PREDICTORS, 2 << SLOT_BITS), np.uint32)
+        code, lessons = known_code(), Lessons()
         for batch in batches:
             for part in slices(batch, "text", LAID_BYTES):
-                count_answers(code, Bytes([plain(t) for t in part.column("text").to_pylist()]), counts)
-        yield from shelved(dict(enumerate(counts.reshape(-1, SHELF, 2))))
+                lessons.learn(code, Bytes([plain(t) for t in part.column("text").to_pylist()]))
+        yield from shelved(lessons.shelves())
 
     parts = source.rdd.getNumPartitions()
     tasks = min(parts, max(context.defaultParallelism, parts // PARTS_PER_COUNT))
@@ -276,11 +317,16 @@ def train(texts: DataFrame, text_col: str = "text") -> MixingModel:
     def summed_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in added(batches):
             row = batch.to_pylist()[0]
-            pairs = np.zeros((SHELF, 2))
+            pairs = np.zeros((SHELF, 2), np.uint64)
             pairs[np.frombuffer(row["slots"], np.uint16)] = np.frombuffer(row["counts"], row["kind"]).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([batch.column("shelf"), pa.array([certainty(pairs).tobytes()], pa.binary())], ["shelf", "odds"])
-
-    tables = np.zeros((PREDICTORS << SLOT_BITS) // SHELF * SHELF, np.int8).reshape(-1, SHELF)
-    for shelf, odds in counted.repartition("shelf").mapInArrow(summed_up, "shelf int, odds binary").collect():
-        tables[shelf] = np.frombuffer(odds, np.int8)
-    return MixingModel(code, tables.reshape(PREDICTORS, -1), fit_weights(code, sample))
+            values = mean_weights(pairs) if row["shelf"] == WEIGHT_SHELF else certainty(pairs)
+            yield pa.RecordBatch.from_arrays([batch.column("shelf"), pa.array([values.tobytes()], pa.binary())], ["shelf", "values"])
+
+    tables = np.zeros((WEIGHT_SHELF, SHELF), np.int8)
+    weights = mean_weights(np.zeros((SHELF, 2), np.uint64))
+    for shelf, values in counted.repartition("shelf").mapInArrow(summed_up, "shelf int, values binary").collect():
+        if shelf == WEIGHT_SHELF:
+            weights = np.frombuffer(values, np.float32).reshape(weights.shape)
+        else:
+            tables[shelf] = np.frombuffer(values, np.int8)
+    return MixingModel(code, tables.reshape(PREDICTORS, -1), weights)

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from sponsorscope.llm.context_mixing import Bytes, byte_code, train
+from sponsorscope.llm.context_mixing import Bytes, Lessons, byte_code, mean_weights, plain, train
 from sponsorscope.llm.runs import find_runs
 from sponsorscope.llm.spelling import spelling_variants
 from sponsorscope.llm.text_scores import score_texts
@@ -118,6 +118,18 @@ def test_model_spreads_probability_over_all_next_bytes(spark, talk):
     assert math.isclose(sum(math.exp(x - before[0]) for x in whole), 1, rel_tol=1e-3)
 
 
+def test_code_and_weights_are_learnt_from_every_text(spark):
+    # Made-up texts: each of many has a pair of letters of its own.
+    texts = [f"{chr(0x100 + i)}{chr(0x2000 + i)} of the river {i * i}" for i in range(1200)]
+    model = train(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1))
+    code, lessons = byte_code([plain(t) for t in texts]), Lessons()
+    lessons.learn(code, Bytes([plain(t) for t in texts]))
+    assert model.code.length.tolist() == code.length.tolist() and model.code.steps.tolist() == code.steps.tolist()
+    answers = sum(code.length[Bytes([plain(t)]).symbols].sum() for t in texts)
+    assert lessons.sums[:, 0, 0].sum() == answers
+    assert model.weights == pytest.approx(mean_weights(lessons.sums.reshape(-1, 2).view("u8")), abs=0.02)
+
+
 def test_no_text_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id int, text string, learned boolean")
     assert score_texts(empty, train(empty)).collect() == []
