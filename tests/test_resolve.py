@@ -110,3 +110,16 @@ def test_names_are_normalised_once_each_even_if_filtered(spark, tmp_path, capsys
     keys.explain()
     below_grouping = capsys.readouterr().out.split("HashAggregate")[-1]
     assert "regexp_replace" not in below_grouping
+
+
+def test_splitting_filings_normalises_each_employer_once(spark, tmp_path, capsys):
+    from sponsorscope.operators.staging import with_employer_keys
+
+    spark.createDataFrame([("Acme Inc",), ("Acme Inc",), ("Inc",), (None,)], "employer_name string").write.parquet(str(tmp_path / "filings"))
+    keyed = with_employer_keys(spark.read.parquet(str(tmp_path / "filings")))
+    assert sorted(r["employer_norm"] for r in keyed.collect()) == ["", "", "ACME", "ACME"]
+    kept = keyed.filter("employer_norm <> ''").selectExpr("employer_name", "employer_norm", "length(employer_norm) AS n")
+    assert [tuple(r) for r in kept.collect()] == [("Acme Inc", "ACME", 4)] * 2
+    capsys.readouterr()
+    kept.explain()
+    assert capsys.readouterr().out.count("regexp_replace(regexp_replace(regexp_replace(") == 1
