@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 
 from sponsorscope.functions import parse as P
-from sponsorscope.functions.fuzzy import lcs_length, token_sort_ratio
+from sponsorscope.functions.fuzzy import best_matches, lcs_length, token_sort_ratio
 from sponsorscope.functions.text import normalize_city, normalize_employer, normalize_state
 
 
@@ -45,6 +45,20 @@ def test_annualize(spark):
                    84000.0, -5.0]
 
 
+def test_pay_unit_is_cleaned_once(spark):
+    assert str(P.pay_unit_factor("unit")).count("regexp_replace") == 1
+    units = {name: factor for names, factor in P.PAY_UNIT_FACTORS for name in names} | {"": None, "Fortnight": None, None: None}
+    df = spark.createDataFrame([(u, f" {u.lower()}\t" if u else u) for u in units], "unit string, text string")
+    assert {r[0]: r[1] for r in df.select("unit", P.pay_unit_factor("text")).collect()} == units
+
+
+def test_equal_texts_are_matched_once(spark):
+    texts = spark.createDataFrame([("acme labs",), ("other",), ("acme labs",), (None,), (None,)], "text string").repartition(5)
+    rows = best_matches(texts, "text", [("labs acme", "Acme", 0), ("zzz", "Z", 1)]).collect()
+    assert sorted((r["text"] or "", r["match_value"], r["score"]) for r in rows)[1] == ("acme labs", "Acme", 100.0)
+    assert len(rows) == 3
+
+
 def test_wage_level_digit(spark):
     rows = [("II",), ("Level II",), ("IV",), ("3",), ("LEVEL II",), ("level iii",), ("N/A",), (None,), ("I",)]
     got = [r[0] for r in _eval(spark, [P.wage_level_digit("l")], rows, "l string")]
